@@ -100,15 +100,13 @@ def cutoff_of(as_of: dt.date, age: int | None, unit: str | None) -> dt.date | No
     return None
 
 
-def due_by_query(
-    spark: SparkSession, tables: DataFrame, policies: DataFrame, parents: dict[str, DataFrame], as_of
-) -> DataFrame:
-    """Child tables named by each table policy's parent query, kept when the inventory has them.
+def parent_query_names(spark: SparkSession, policies: DataFrame, parents: dict[str, DataFrame], as_of) -> DataFrame:
+    """Child table names produced by each table policy's parent query, with policy and cutoff.
 
     A parent query is Spark SQL stored in the policy; ``:cutoff`` is bound to the policy's
     cutoff and the business tables it reads (``parents``, e.g. ``{"invoices": df}``) are
     registered as temporary views.  Only the few policy rows are brought to the driver; the
-    queries themselves run distributed.  The policy's name pattern is not applied.
+    queries themselves run distributed.
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     for name, df in parents.items():
@@ -136,8 +134,15 @@ def due_by_query(
         )
     if not parts:
         return spark.createDataFrame([], "schema_name string, table_name string, policy_id int, cutoff date")
-    named_all = reduce(DataFrame.unionByName, parts)
-    return named_all.join(inventory_tables(tables), ["schema_name", "table_name"], "left_semi").distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def due_by_query(
+    spark: SparkSession, tables: DataFrame, policies: DataFrame, parents: dict[str, DataFrame], as_of
+) -> DataFrame:
+    """Child tables named by parent queries that exist in the policy's schema; no name pattern applied."""
+    named = parent_query_names(spark, policies, parents, as_of)
+    return named.join(inventory_tables(tables), ["schema_name", "table_name"], "left_semi").distinct()
 
 
 def worklist(
