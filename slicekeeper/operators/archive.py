@@ -1,12 +1,15 @@
 """Archiving: writing day slices to archive storage, reading them back, describing them.
 
-The archive is a Parquet dataset per payload table, partitioned by
-``schema_name / table_name / content_date / run_id``: every slice is its own folder and every
-run that added rows to a slice its own sub-folder, so a retried run replaces exactly its own
-output (dynamic partition overwrite) while a later run's late rows add to the slice.  The
-write uses a rebalance on the slice key: adaptive execution splits a slice holding a large
-share of all rows over several tasks (several files in the slice folder) and packs small
-slices together, so no task carries a hot day alone.
+The archive is a Parquet dataset per payload table laid out as
+``<root>/run_id=<run>/schema_name=<s>/table_name=<t>/content_date=<d>/``: every slice is its
+own folder within the run that wrote it.  A retried run overwrites only its own run folder,
+and a later run's late rows for a slice land in that run's folder, adding to the slice.
+Reading a slice means reading its folder in each run the manifest lists for it.
+
+Slices are split into files by their known row count: a slice gets
+``ceil(rows / rows_per_file)`` hash buckets and rows are repartitioned on
+``(slice key, bucket)``, so a slice holding a large share of all rows is written by many
+tasks in parallel while small slices stay one file each.
 """
 
 from __future__ import annotations
@@ -21,40 +24,60 @@ from slicekeeper.functions.dates import lit_ts
 from slicekeeper.functions.paths import legacy_path
 from slicekeeper.operators import SLICE_KEY
 
-PARTITIONS = [*SLICE_KEY, "run_id"]
+SLICE_ROWS = "_slice_rows"
 
 
 def archive_schema(rows: DataFrame) -> T.StructType:
     """Schema of an archive dataset: the payload columns plus ``content_date`` and ``run_id``."""
-    fields = [f for f in rows.schema.fields if f.name not in ("content_date", "run_id")]
-    return T.StructType(fields + [T.StructField("content_date", T.DateType()), T.StructField("run_id", T.StringType())])
+    fields = [f for f in rows.schema.fields if f.name not in ("content_date", "run_id", SLICE_ROWS)]
+    return T.StructType(fields + [T.StructField("run_id", T.StringType()), T.StructField("content_date", T.DateType())])
 
 
-def schema_json(schema: T.StructType, exclude=("content_date", "run_id")) -> str:
+def schema_json(schema: T.StructType, exclude=("content_date", "run_id", SLICE_ROWS)) -> str:
     """The archived column list as JSON ``[{"name": ..., "type": ...}]``."""
     return json.dumps([{"name": f.name, "type": f.dataType.simpleString()} for f in schema.fields if f.name not in exclude])
 
 
-def write_slices(rows: DataFrame, root: str, run_id: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write ``rows`` (payload columns plus ``content_date``) as one partition per slice and run."""
-    out = rows.withColumn("run_id", F.lit(run_id))
+def run_folder(root: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/run_id={run_id}"
+
+
+def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1_000_000,
+                 num_partitions: int | None = None) -> None:
+    """Write ``rows`` (payload, ``content_date`` and optionally ``_slice_rows``) as one folder per slice.
+
+    ``_slice_rows``, the slice's row count, sets how many files (and tasks) the slice is
+    spread over; without it every slice is one bucket.
+    """
+    payload = [c for c in rows.columns if c not in (SLICE_ROWS,)]
+    if SLICE_ROWS in rows.columns:
+        buckets = F.greatest(F.lit(1), F.ceil(F.col(SLICE_ROWS) / F.lit(rows_per_file)))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in payload]), buckets.cast("bigint"))
+    else:
+        salt = F.lit(0)
+    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_bucket", salt).repartition(n, *SLICE_KEY, "_bucket").drop("_bucket", SLICE_ROWS)
     (
-        out.hint("rebalance", *SLICE_KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*PARTITIONS)
-        .parquet(root)
+        spread.write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*SLICE_KEY)
+        .parquet(run_folder(root, run_id))
     )
 
 
 def read_slices(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read an archive dataset back with its declared types (no partition type guessing)."""
-    return spark.read.schema(schema).parquet(root)
+    """Read a whole archive dataset (all runs) with its declared types."""
+    return spark.read.schema(schema).option("basePath", root).parquet(root)
+
+
+def read_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType) -> DataFrame:
+    """Read the folders one run wrote."""
+    fields = [f for f in schema.fields if f.name != "run_id"]
+    return spark.read.schema(T.StructType(fields)).parquet(run_folder(root, run_id)).withColumn("run_id", F.lit(run_id))
 
 
 def slice_row_counts(archived: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Rows per slice as stored; with ``run_id``, only that run's sub-folders (partition pruned)."""
+    """Rows per slice as stored; with ``run_id``, only that run's folders (partition pruned)."""
     if run_id is not None:
         archived = archived.filter(F.col("run_id") == run_id)
     return archived.groupBy(*SLICE_KEY).agg(F.count(F.lit(1)).alias("actual_rows"))
@@ -64,19 +87,10 @@ def export_slices(spark: SparkSession, rows: DataFrame, root: str, run_id: str)
     """Write every slice of ``rows`` under ``root`` and return the rows read back per slice."""
     schema = archive_schema(rows)
     write_slices(rows, root, run_id)
-    back = slice_row_counts(read_slices(spark, root, schema), run_id)
+    back = slice_row_counts(read_run(spark, root, run_id, schema))
     return back.select(*SLICE_KEY, F.col("actual_rows").cast("bigint").alias("rows_written"))
 
 
-def parquet_slice_path(root: str) -> F.Column:
-    """Folder of one slice in a Parquet archive rooted at ``root``."""
-    return F.concat(
-        F.lit(root.rstrip("/") + "/schema_name="), F.col("schema_name"),
-        F.lit("/table_name="), F.col("table_name"),
-        F.lit("/content_date="), F.date_format("content_date", "yyyy-MM-dd"),
-    )
-
-
 def slice_manifest(slices: DataFrame, run_ts, path: F.Column | None = None, root: str = "") -> DataFrame:
     """Manifest rows for archived slices: policy, count, whole-table flag, path, time, template.
 
