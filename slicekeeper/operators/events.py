@@ -131,7 +131,7 @@ def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "l
         F.col(id_col).cast("bigint").alias("log_id"), F.col(key).alias("source_key"), F.col(ts_col).alias("logged_at"),
         F.floor(F.unix_micros(F.col(ts_col)) / 1_000_000).cast("bigint").alias("sec"),
     )
-    ordered = e.repartition("source_key").sortWithinPartitions("source_key", "sec", "log_id")
+    ordered = e.repartition("source_key").sortWithinPartitions("source_key", "logged_at", "log_id")
     return ordered.mapInPandas(_throttle_sorted(int(period)), THROTTLE_SCHEMA)
 
 
