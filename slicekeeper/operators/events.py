@@ -65,36 +65,32 @@ def window_events(events: DataFrame, ts_col: str, rules: list[dict], by: list[st
         .groupBy("policy_id", *by).agg(F.count(F.lit(1)).alias("events"))
 
 
-THROTTLE_SCHEMA = T.StructType([
+THROTTLE_FIELDS = [
     T.StructField("log_id", T.LongType()),
     T.StructField("source_key", T.StringType()),
     T.StructField("logged_at", T.TimestampType()),
-    T.StructField("suppressed", T.LongType()),
-])
+]
 
 
-def _throttle_sorted(period: int):
-    """Sequential throttle over rows sorted by (key, second, id); the state is one long per key."""
+def _throttle_sorted(period: int, carry: list[str]):
+    """Sequential throttle over rows sorted by (key, time, id); the state is one long per key."""
+    names = ["log_id", "source_key", "logged_at", *carry]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key = None
         last_kept = None
         pending = None  # the last kept row of the current key, waiting for its suppressed count
         suppressed = 0
-        out_ids, out_keys, out_ts, out_sup = [], [], [], []
+        out: list[tuple] = []
 
         def flush_pending():
             if pending is not None:
-                out_ids.append(pending[0])
-                out_keys.append(pending[1])
-                out_ts.append(pending[2])
-                out_sup.append(suppressed)
+                out.append((*pending, suppressed))
 
         for pdf in batches:
             keys = pdf["source_key"].to_numpy()
             secs = pdf["sec"].to_numpy(dtype=np.int64)
-            ids = pdf["log_id"].to_numpy()
-            tss = pdf["logged_at"].to_numpy()
+            cols = [pdf[c].to_numpy() for c in names]
             for i in range(len(pdf)):
                 k = keys[i]
                 if k != last_key:
@@ -103,36 +99,39 @@ def _throttle_sorted(period: int):
                 if last_kept is None or secs[i] - last_kept > period:
                     flush_pending()
                     last_kept = secs[i]
-                    pending = (ids[i], k, tss[i])
+                    pending = tuple(c[i] for c in cols)
                     suppressed = 0
                 else:
                     suppressed += 1
-            if len(out_ids) >= 10_000:
-                yield pd.DataFrame({"log_id": out_ids, "source_key": out_keys, "logged_at": out_ts, "suppressed": out_sup})
-                out_ids, out_keys, out_ts, out_sup = [], [], [], []
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=[*names, "suppressed"])
+                out = []
         flush_pending()
-        if out_ids:
-            yield pd.DataFrame({"log_id": out_ids, "source_key": out_keys, "logged_at": out_ts, "suppressed": out_sup})
+        if out:
+            yield pd.DataFrame(out, columns=[*names, "suppressed"])
 
     return run
 
 
 def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "logged_at", id_col: str = "log_id",
-                    period: int = 60) -> DataFrame:
+                    period: int = 60, carry: list[str] = ()) -> DataFrame:
     """Kept events per key, with how many later events each one hid before the next kept one.
 
     Per key, events go in time order (ties by id), each time truncated to whole seconds.  The
     first event is kept; a later one is kept when it is more than ``period`` seconds after
-    the last kept event.  Rows with a NULL time are ignored.  The decision chains through
-    the last kept event, so each key is scanned in order by one task: rows are hash
-    partitioned by key, sorted within partitions and streamed through Arrow batches.
+    the last kept event.  Rows with a NULL time are ignored.  ``carry`` columns of the kept
+    event are passed through.  The decision chains through the last kept event, so each key
+    is scanned in order by one task: rows are hash partitioned by key, sorted within
+    partitions and streamed through Arrow batches.
     """
+    carry = list(carry)
     e = events.filter(F.col(ts_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("log_id"), F.col(key).alias("source_key"), F.col(ts_col).alias("logged_at"),
-        F.floor(F.unix_micros(F.col(ts_col)) / 1_000_000).cast("bigint").alias("sec"),
+        *carry, F.floor(F.unix_micros(F.col(ts_col)) / 1_000_000).cast("bigint").alias("sec"),
     )
+    schema = T.StructType(THROTTLE_FIELDS + [e.schema[c] for c in carry] + [T.StructField("suppressed", T.LongType())])
     ordered = e.repartition("source_key").sortWithinPartitions("source_key", "logged_at", "log_id")
-    return ordered.mapInPandas(_throttle_sorted(int(period)), THROTTLE_SCHEMA)
+    return ordered.mapInPandas(_throttle_sorted(int(period), carry), schema)
 
 
 def as_date(value) -> dt.date:

@@ -51,7 +51,5 @@ def throttle_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def throttled_log_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept log event with its level, message and how many events of its key it hid."""
     t = _tables(spark, folder)
-    kept = ev.throttle_by_key(t.app_logs, period=D.THROTTLE_PERIOD_S)
-    # Repeated rows share a log id; any copy carries the same level and message.
-    info = t.app_logs.groupBy("log_id").agg(F.first("level").alias("level"), F.first("message").alias("message"))
-    return kept.join(info, "log_id").select("log_id", "source_key", "logged_at", "level", "message", "suppressed")
+    kept = ev.throttle_by_key(t.app_logs, period=D.THROTTLE_PERIOD_S, carry=["level", "message"])
+    return kept.select("log_id", "source_key", "logged_at", "level", "message", "suppressed")
