@@ -1,15 +1,18 @@
 """Archiving: writing day slices to archive storage, reading them back, describing them.
 
 The archive is a Parquet dataset per payload table laid out as
-``<root>/run_id=<run>/schema_name=<s>/table_name=<t>/content_date=<d>/``: every slice is its
-own folder within the run that wrote it.  A retried run overwrites only its own run folder,
+``<root>/run_id=<run>/schema_name=<s>/table_name=<t>/content_date=<d>/``, Spark's partition
+folder layout: every slice is its own folder within the run that wrote it, and Spark's
+Parquet reader reads any set of slices back with partition pruning.  A retried run overwrites only its own run folder,
 and a later run's late rows for a slice land in that run's folder, adding to the slice.
 Reading a slice means reading its folder in each run the manifest lists for it.
 
 Slices are split into files by their known row count: a slice gets
 ``ceil(rows / rows_per_file)`` hash buckets and rows are repartitioned on
 ``(slice key, bucket)``, so a slice holding a large share of all rows is written by many
-tasks in parallel while small slices stay one file each.
+tasks in parallel while small slices stay one file each.  Tasks stream their sorted Arrow
+batches straight into the slice files: a day slice is often tiny, and the per-file cost of a
+generic partitioned write (tens of milliseconds of task time per file) would dominate.
 """
 
 from __future__ import annotations
@@ -42,27 +45,131 @@ def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 
 
+# Characters Spark escapes (as %XX) in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if (c in _ESCAPED or ord(c) < 0x20) else c for c in value)
+
+
+WRITTEN_SCHEMA = T.StructType([
+    T.StructField("schema_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("content_date", T.DateType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def _slice_file_writer(folder: str, payload: list[str]):
+    """Stream sorted Arrow batches into one Parquet file per (slice, bucket).
+
+    Files are written under a hidden temporary name and moved into place when complete, and
+    their names depend only on the slice and bucket, so a retried task replaces its own files.
+    Each finished file is opened again from storage and its stored row count reported.
+    """
+
+    key_cols = [*SLICE_KEY, "_bucket"]
+    escaped = frozenset(_ESCAPED)
+
+    def escape(value: str) -> str:
+        return "".join(f"%{ord(c):02X}" if (c in escaped or ord(c) < 0x20) else c for c in value)
+
+    def run(batches):
+        import uuid
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder)
+        base = base.rstrip("/")
+        state = {"key": None, "writer": None, "tmp": None, "final": None, "rows": 0}
+        done = []
+
+        def close():
+            if state["writer"] is not None:
+                state["writer"].close()
+                filesystem.move(state["tmp"], state["final"])
+                # read the finished file back from storage: its footer's row count is what is archived
+                with filesystem.open_input_file(state["final"]) as f:
+                    stored = pq.ParquetFile(f).metadata.num_rows
+                done.append((*state["key"], stored))
+            state["writer"] = None
+
+        def open_for(key, schema):
+            s_name, t_name, day, bucket = key
+            slice_dir = (f"{base}/schema_name={escape(s_name)}"
+                         f"/table_name={escape(t_name)}/content_date={day.isoformat()}")
+            filesystem.create_dir(slice_dir, recursive=True)
+            state.update(key=key, rows=0, final=f"{slice_dir}/part-{bucket:05d}.parquet",
+                         tmp=f"{slice_dir}/.part-{bucket:05d}.{uuid.uuid4().hex}.tmp")
+            state["writer"] = pq.ParquetWriter(filesystem.open_output_stream(state["tmp"]), schema, compression="snappy")
+
+        for batch in batches:
+            keys = list(zip(*(batch.column(c).to_pylist() for c in key_cols)))
+            data = batch.select(payload)
+            start = 0
+            for i in range(1, len(keys) + 1):
+                if i == len(keys) or keys[i] != keys[start]:
+                    if keys[start] != state["key"] or state["writer"] is None:
+                        close()
+                        open_for(keys[start], data.schema)
+                    state["writer"].write_batch(data.slice(start, i - start))
+                    state["rows"] += i - start
+                    start = i
+        close()
+        if done:
+            cols = list(zip(*done))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()), pa.array(cols[2], pa.date32()),
+                 pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64())],
+                names=WRITTEN_SCHEMA.fieldNames())
+
+    return run
+
+
+def commit_log(root: str, run_id: str) -> str:
+    """Folder of a run's commit log: stored rows per (slice, bucket) file, read back after writing."""
+    return f"{root.rstrip('/')}/_commits/run_id={run_id}"
+
+
 def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1_000_000,
-                 num_partitions: int | None = None) -> None:
+                 num_partitions: int | None = None) -> DataFrame:
     """Write ``rows`` (payload, ``content_date`` and optionally ``_slice_rows``) as one folder per slice.
 
     ``_slice_rows``, the slice's row count, sets how many files (and tasks) the slice is
-    spread over; without it every slice is one bucket.
+    spread over; without it every slice is one file.  Spark hash partitions the rows on
+    ``(slice, bucket)`` and sorts them within partitions; each task then streams its Arrow
+    batches into the slice files, one open file at a time, and reads each finished file's
+    row count back from storage.  Returns the run's commit log (one row per file), written
+    beside the data so it is computed once and survives the job.
     """
-    payload = [c for c in rows.columns if c not in (SLICE_ROWS,)]
+    payload = [c for c in rows.columns if c not in (*SLICE_KEY, SLICE_ROWS)]
+    hashed = [c for c in rows.columns if c != SLICE_ROWS]
     if SLICE_ROWS in rows.columns:
         buckets = F.greatest(F.lit(1), F.ceil(F.col(SLICE_ROWS) / F.lit(rows_per_file)))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in payload]), buckets.cast("bigint"))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashed]), buckets.cast("bigint"))
     else:
-        salt = F.lit(0)
+        salt = F.lit(0).cast("bigint")
     n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.withColumn("_bucket", salt).repartition(n, *SLICE_KEY, "_bucket").drop("_bucket", SLICE_ROWS)
-    (
-        spread.write.mode("overwrite")
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(*SLICE_KEY)
-        .parquet(run_folder(root, run_id))
+    spread = (
+        rows.withColumn("_bucket", salt.cast("bigint"))
+        .repartition(n, *SLICE_KEY, "_bucket")
+        .sortWithinPartitions(*SLICE_KEY, "_bucket")
+        .select(*SLICE_KEY, "_bucket", *payload)
     )
+    written = spread.mapInArrow(_slice_file_writer(run_folder(root, run_id), payload), WRITTEN_SCHEMA)
+    log = commit_log(root, run_id)
+    written.write.mode("overwrite").parquet(log)
+    return rows.sparkSession.read.parquet(log)
+
+
+def stored_slice_counts(log: DataFrame) -> DataFrame:
+    """Rows per slice as read back from storage, from a run's commit log."""
+    return log.groupBy(*SLICE_KEY).agg(F.sum("rows").alias("actual_rows"))
 
 
 def read_slices(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -85,9 +192,7 @@ def slice_row_counts(archived: DataFrame, run_id: str | None = None) -> DataFram
 
 def export_slices(spark: SparkSession, rows: DataFrame, root: str, run_id: str) -> DataFrame:
     """Write every slice of ``rows`` under ``root`` and return the rows read back per slice."""
-    schema = archive_schema(rows)
-    write_slices(rows, root, run_id)
-    back = slice_row_counts(read_run(spark, root, run_id, schema))
+    back = stored_slice_counts(write_slices(rows, root, run_id))
     return back.select(*SLICE_KEY, F.col("actual_rows").cast("bigint").alias("rows_written"))
 
 

@@ -119,8 +119,7 @@ def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work:
             due = due.unionByName(p)
         due = due.join(held, SLICE_KEY, "left_anti")
         rows = due.select(*schema.fieldNames(), "content_date")
-        arc.write_slices(rows, archive_root, f"batch-{batch_id}")
-        counts = arc.slice_row_counts(arc.read_run(spark, archive_root, f"batch-{batch_id}", arc.archive_schema(rows)))
+        counts = arc.stored_slice_counts(arc.write_slices(rows, archive_root, f"batch-{batch_id}"))
         pol = due.select(*SLICE_KEY, "policy_id").distinct()
         counts.join(pol, SLICE_KEY).write.mode("overwrite").parquet(f"{counts_log.rstrip('/')}/batch_id={batch_id}")
 
