@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,7 @@ def _throttle_sorted(period: int, carry: list[str]):
                 out.append((*pending, suppressed))
 
         for pdf in batches:
-            keys = pdf["source_key"].to_numpy()
+            keys = pdf["_key"].to_numpy() if "_key" in pdf.columns else pdf["source_key"].to_numpy()
             secs = pdf["sec"].to_numpy(dtype=np.int64)
             cols = [pdf[c].to_numpy() for c in names]
             for i in range(len(pdf)):
@@ -113,6 +113,33 @@ def _throttle_sorted(period: int, carry: list[str]):
     return run
 
 
+def throttle_segments(e: DataFrame, period: int, bucket_seconds: int = 3600) -> DataFrame:
+    """Tag events (``source_key``, ``logged_at``, ``log_id``, ``sec``) with independent segments.
+
+    An event more than ``period`` seconds after the key's previous event is always kept and
+    resets the throttle, so it starts a segment that can be judged without the key's history.
+    Previous events are found within ``(key, time bucket)`` windows, and across buckets from
+    one aggregate row per bucket, so a key holding most events is spread over its buckets.
+    """
+    b = e.withColumn("_b", F.floor(F.col("sec") / bucket_seconds))
+    order = ["logged_at", "log_id"]
+    w_in = Window.partitionBy("source_key", "_b").orderBy(*order)
+    per_bucket = b.groupBy("source_key", "_b").agg(F.max("sec").alias("_bmax"))
+    w_b = Window.partitionBy("source_key").orderBy("_b")
+    per_bucket = per_bucket.withColumn("_prev_bmax", F.lag("_bmax").over(w_b))
+    b = b.join(per_bucket, ["source_key", "_b"])
+    prev = F.coalesce(F.lag("sec").over(w_in), F.col("_prev_bmax"))
+    b = b.withColumn("_start", prev.isNull() | (F.col("sec") - prev > period))
+    start_id = F.when(F.col("_start"), F.struct(*[F.col(c) for c in order]))
+    b = b.withColumn("_seg_in", F.last(start_id, ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    # events before the first segment start of their bucket belong to the last segment of earlier buckets
+    last_start = b.filter("_start").groupBy("source_key", "_b").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_last"))
+    carried = per_bucket.select("source_key", "_b").join(last_start, ["source_key", "_b"], "left").withColumn(
+        "_carry", F.last("_last", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1)))
+    b = b.join(carried.select("source_key", "_b", "_carry"), ["source_key", "_b"])
+    return b.withColumn("segment", F.coalesce("_seg_in", "_carry")).drop("_b", "_bmax", "_prev_bmax", "_start", "_seg_in", "_carry")
+
+
 def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "logged_at", id_col: str = "log_id",
                     period: int = 60, carry: list[str] = ()) -> DataFrame:
     """Kept events per key, with how many later events each one hid before the next kept one.
@@ -120,17 +147,23 @@ def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "l
     Per key, events go in time order (ties by id), each time truncated to whole seconds.  The
     first event is kept; a later one is kept when it is more than ``period`` seconds after
     the last kept event.  Rows with a NULL time are ignored.  ``carry`` columns of the kept
-    event are passed through.  The decision chains through the last kept event, so each key
-    is scanned in order by one task: rows are hash partitioned by key, sorted within
-    partitions and streamed through Arrow batches.
+    event are passed through.  Within a segment (see :func:`throttle_segments`) the decision
+    chains through the last kept event, so each segment is scanned in order by one task:
+    rows are hash partitioned by ``(key, segment)``, sorted within partitions and streamed
+    through Arrow batches.  A key's bursts are thus judged in parallel.
     """
     carry = list(carry)
     e = events.filter(F.col(ts_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("log_id"), F.col(key).alias("source_key"), F.col(ts_col).alias("logged_at"),
         *carry, F.floor(F.unix_micros(F.col(ts_col)) / 1_000_000).cast("bigint").alias("sec"),
     )
+    seg = throttle_segments(e, int(period)).withColumn(
+        "_group", F.concat_ws("\u0000", F.col("source_key"), F.col("segment.logged_at").cast("string"),
+                              F.col("segment.log_id").cast("string"))
+    )
     schema = T.StructType(THROTTLE_FIELDS + [e.schema[c] for c in carry] + [T.StructField("suppressed", T.LongType())])
-    ordered = e.repartition("source_key").sortWithinPartitions("source_key", "logged_at", "log_id")
+    ordered = seg.repartition("source_key", "segment").sortWithinPartitions("_group", "logged_at", "log_id") \
+        .select(F.col("_group").alias("_key"), "log_id", F.col("source_key"), "logged_at", *carry, "sec")
     return ordered.mapInPandas(_throttle_sorted(int(period), carry), schema)
 
 

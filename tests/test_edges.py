@@ -285,3 +285,22 @@ def test_policy_and_schedule_validation(spark):
     sprobs = {(r["policy_id"], r["problem"]) for r in rep.schedule_validation(sch, pol).collect()}
     assert sprobs == {(2, "kind_not_exact"), (2, "day_out_of_range"), (2, "zero_length"), (3, "empty_days"),
                       (3, "bad_time"), (3, "unknown_policy")}
+
+
+def test_throttle_segments_across_buckets_match_brute_force(spark):
+    base = ts("2024-01-01 00:00:00")
+    rnd = random.Random(11)
+    evs = []
+    i = 0
+    for burst in range(40):
+        # bursts every ~20 minutes, some straddling an hour boundary, gaps inside bursts up to 90 s
+        start = burst * 1200 + rnd.choice([0, 3590, 3540, 30])
+        t = start
+        for _ in range(rnd.randrange(1, 25)):
+            t += rnd.choice([0, 1, 5, 30, 59, 60, 61, 90])
+            evs.append((i, rnd.choice(["hot", "hot", "hot", "cold"]), base + dt.timedelta(seconds=t, microseconds=rnd.randrange(10**6))))
+            i += 1
+    df = spark.createDataFrame(evs, "log_id bigint, source_key string, logged_at timestamp")
+    kept = ev.throttle_by_key(df, period=60).collect()
+    assert sorted(r["log_id"] for r in kept) == _throttle_brute(evs, 60)
+    assert sum(r["suppressed"] for r in kept) == len(evs) - len(kept)
