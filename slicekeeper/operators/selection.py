@@ -243,18 +243,37 @@ def apply_restore_hold(slices: DataFrame, manifest: DataFrame, policies: DataFra
     return slices.join(held_keys(manifest, policies, as_of), SLICE_KEY, "left_anti")
 
 
-def rows_of_slices(source: DataFrame, slices: DataFrame, date_cols: list[str], extra: list[str] = ()) -> DataFrame:
+def before_day(source: DataFrame, column: str, day: dt.date) -> Column:
+    """``column`` lies before UTC midnight of ``day``, written so the Parquet scan can skip row groups."""
+    kind = source.schema[column].dataType.simpleString()
+    if kind == "date":
+        return F.col(column) < lit_date(day)
+    return F.col(column) < F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)).cast(kind)
+
+
+def max_cutoff(policies: DataFrame, as_of) -> dt.date | None:
+    """The latest cutoff any policy can have on ``as_of`` (from the small policy table)."""
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    cuts = [cutoff_of(as_of, r["age"], r["age_unit"]) for r in policies.select("age", "age_unit").distinct().collect()]
+    cuts = [c for c in cuts if c is not None]
+    return max(cuts) if cuts else None
+
+
+def rows_of_slices(source: DataFrame, slices: DataFrame, date_cols: list[str], extra: list[str] = (),
+                   before: dt.date | None = None) -> DataFrame:
     """Rows of ``source`` that fall in ``slices`` (which carry ``date_col``), all columns unchanged.
 
-    Adds ``content_date`` and the slice columns in ``extra``.  The slice list is much smaller
-    than the rows, so the join is broadcast when the measured slice list is small and a
-    skew-split sort-merge join otherwise.
+    Adds ``content_date`` and the slice columns in ``extra``.  ``before``, a day no slice
+    reaches (the latest cutoff), is pushed into the scan.  The slice list is much smaller than
+    the rows, so the join is broadcast when the measured slice list is small and a skew-split
+    sort-merge join otherwise.
     """
     parts = []
     for c in date_cols:
         if c not in source.columns:
             continue
-        keyed = source.withColumn("content_date", F.to_date(F.col(c)))
+        scoped = source.filter(before_day(source, c, before)) if before is not None else source
+        keyed = scoped.withColumn("content_date", F.to_date(F.col(c)))
         wanted = slices.filter(F.col("date_col") == c).select(*SLICE_KEY, *extra)
         parts.append(keyed.join(wanted, SLICE_KEY, "inner"))
     cols = source.columns + ["content_date", *extra]

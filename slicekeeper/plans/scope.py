@@ -54,6 +54,11 @@ class RetentionScope:
     def date_cols(self) -> list[str]:
         return sel.policy_date_columns(self.policies)
 
+    @cached_property
+    def row_bound(self):
+        """A day no due slice reaches: rows on or after it are never read by the row scans."""
+        return sel.max_cutoff(self.policies, self.as_of)
+
     @cached_property
     def worklist(self) -> DataFrame:
         return sel.worklist(self.spark, self.inventory, self.policies, self.parents, self.as_of, self.policy_id)

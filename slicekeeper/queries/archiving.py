@@ -29,7 +29,7 @@ def _scope(spark, folder, as_of=D.AS_OF) -> RetentionScope:
 def _due_call_rows(s: RetentionScope, with_slice_rows: bool = False) -> DataFrame:
     slices = s.unheld.filter(F.col("source") == "call_records").withColumnRenamed("rows", arc.SLICE_ROWS)
     extra = ["policy_id", arc.SLICE_ROWS] if with_slice_rows else ["policy_id"]
-    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=extra)
+    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=extra, before=s.row_bound)
 
 
 def export_slices(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def scan_due_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All columns of the call records in due, unheld slices, with slice date and policy."""
     s = _scope(spark, folder)
     slices = s.unheld.filter(F.col("source") == "call_records")
-    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=["policy_id"])
+    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=["policy_id"], before=s.row_bound)
 
 
 def policy_due_counts(spark: SparkSession, folder: str) -> DataFrame:
