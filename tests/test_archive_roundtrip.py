@@ -60,3 +60,29 @@ def test_archive_run_keeps_every_row_once_and_reruns_idempotently(spark, data_ro
     assert sorted(map(tuple, again.manifest.drop("schema_json").collect())) == manifest1
     archived2 = arc.read_slices(spark, f"{root}/call_records", arc.archive_schema(calls.withColumn("content_date", F.lit(None).cast("date"))))
     assert archived2.count() == archived_rows == calls.count() - again.live["call_records"].count()
+
+
+def test_restore_undoes_archive(spark, data_root, tmp_path):
+    from slicekeeper.plans.restore import restore_from_archive
+
+    folder = os.path.join(data_root, "sf0.001")
+    session.prepare(spark)
+    t = Tables(spark, folder)
+    root, out = str(tmp_path / "archive"), str(tmp_path / "out")
+    res = job.archive_run(spark, t, "2025-07-01", "r1", root, out)
+    status, rows = restore_from_archive(spark, f"{root}/call_records", t.call_records.schema, res.manifest,
+                                        t.policies, "2025-07-01")
+    calls = t.call_records
+    # nothing comes back twice: restored rows next to the survivors never exceed the input
+    together = rows.unionByName(res.live["call_records"])
+    assert together.exceptAll(calls).count() == 0
+    # a restored slice comes back row for row; a slice whose manifest also counts archives kept
+    # elsewhere (earlier runs of the old tool) is refused as a mismatch and returns nothing
+    ok = status.filter("status = 'restored'").select(*SLICE_KEY)
+    bad = status.filter("status = 'mismatch'").select(*SLICE_KEY)
+    assert ok.count() > 0
+    this_run = calls.withColumn("content_date", F.col("st_date")).join(
+        res.report.filter("status = 'archived'").select(*SLICE_KEY), SLICE_KEY, "left_semi")
+    want = this_run.join(ok, SLICE_KEY, "left_semi").select(*calls.columns)
+    assert want.exceptAll(rows).count() == 0 and rows.exceptAll(want).count() == 0
+    assert rows.withColumn("content_date", F.col("st_date")).join(bad, SLICE_KEY, "left_semi").count() == 0
