@@ -137,7 +137,7 @@ def commit_log(root: str, run_id: str) -> str:
 
 
 def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1_000_000,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, force_spark_writer: bool = False) -> DataFrame:
     """Write ``rows`` (payload, ``content_date`` and optionally ``_slice_rows``) as one folder per slice.
 
     ``_slice_rows``, the slice's row count, sets how many files (and tasks) the slice is
@@ -145,7 +145,9 @@ def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1
     ``(slice, bucket)`` and sorts them within partitions; each task then streams its Arrow
     batches into the slice files, one open file at a time, and reads each finished file's
     row count back from storage.  Returns the run's commit log (one row per file), written
-    beside the data so it is computed once and survives the job.
+    beside the data so it is computed once and survives the job.  Where pyarrow cannot open
+    the storage (or ``force_spark_writer``), Spark's partitioned writer writes the same layout
+    and the log is counted from the written files.
     """
     payload = [c for c in rows.columns if c not in (*SLICE_KEY, SLICE_ROWS)]
     hashed = [c for c in rows.columns if c != SLICE_ROWS]
@@ -161,10 +163,31 @@ def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1
         .sortWithinPartitions(*SLICE_KEY, "_bucket")
         .select(*SLICE_KEY, "_bucket", *payload)
     )
-    written = spread.mapInArrow(_slice_file_writer(run_folder(root, run_id), payload), WRITTEN_SCHEMA)
+    spark = rows.sparkSession
     log = commit_log(root, run_id)
-    written.write.mode("overwrite").parquet(log)
-    return rows.sparkSession.read.parquet(log)
+    if arrow_can_write(root) and not force_spark_writer:
+        written = spread.mapInArrow(_slice_file_writer(run_folder(root, run_id), payload), WRITTEN_SCHEMA)
+        written.write.mode("overwrite").parquet(log)
+    else:
+        # storage pyarrow cannot open: Spark's own partitioned writer, same folder layout
+        spread.drop("_bucket").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
+            .partitionBy(*SLICE_KEY).parquet(run_folder(root, run_id))
+        stored = spark.read.schema(T.StructType([rows.schema[c] for c in payload])).parquet(run_folder(root, run_id))
+        stored.groupBy(*SLICE_KEY).agg(F.count(F.lit(1)).alias("rows")).select(
+            *SLICE_KEY, F.lit(0).cast("bigint").alias("bucket"), F.col("rows").cast("bigint")
+        ).write.mode("overwrite").parquet(log)
+    return spark.read.parquet(log)
+
+
+def arrow_can_write(root: str) -> bool:
+    """Whether pyarrow can open the storage behind ``root`` (local, S3, GCS, HDFS with libhdfs)."""
+    try:
+        from pyarrow import fs as pafs
+
+        pafs.FileSystem.from_uri(root if "://" in root or root.startswith("/") else f"/{root}")
+        return True
+    except Exception:
+        return False
 
 
 def stored_slice_counts(log: DataFrame) -> DataFrame:

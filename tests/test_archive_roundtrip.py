@@ -86,3 +86,17 @@ def test_restore_undoes_archive(spark, data_root, tmp_path):
     want = this_run.join(ok, SLICE_KEY, "left_semi").select(*calls.columns)
     assert want.exceptAll(rows).count() == 0 and rows.exceptAll(want).count() == 0
     assert rows.withColumn("content_date", F.col("st_date")).join(bad, SLICE_KEY, "left_semi").count() == 0
+
+
+def test_spark_writer_fallback_gives_the_same_layout(spark, tmp_path):
+    session.prepare(spark)
+    rows = spark.createDataFrame(
+        [("s", "t", dt.date(2024, 1, 1), 1, "x"), ("s", "t", dt.date(2024, 1, 1), 1, "x"), ("s", "u", dt.date(2024, 1, 2), 2, "")],
+        "schema_name string, table_name string, content_date date, call_id bigint, cdr_raw string")
+    a, b = str(tmp_path / "arrow"), str(tmp_path / "spark")
+    la = arc.stored_slice_counts(arc.write_slices(rows, a, "r1"))
+    lb = arc.stored_slice_counts(arc.write_slices(rows, b, "r1", force_spark_writer=True))
+    assert sorted(map(tuple, la.collect())) == sorted(map(tuple, lb.collect()))
+    schema = arc.archive_schema(rows)
+    ra, rb = (arc.read_run(spark, r, "r1", schema).select(*rows.columns) for r in (a, b))
+    assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0 and ra.exceptAll(rows).count() == 0
