@@ -623,3 +623,20 @@ walk AS (
 )
 SELECT e.log_id, e.source_key, e.logged_at FROM e JOIN walk w USING (source_key, rn) WHERE w.kept
 """
+
+# Freshly archived call-record slices restored from the new archive: the merged manifest count
+# must equal the rows this run stored, else the slice is refused.
+RESTORE_FROM_ARCHIVE = UPSERT_MANIFEST.replace(
+    "\nSELECT\n  CASE WHEN o_schema IS NOT NULL THEN o_policy_id",
+    ",\nmerged AS (\nSELECT\n  CASE WHEN o_schema IS NOT NULL THEN o_policy_id", 1) + """),
+cand AS (
+  SELECT m.* FROM merged m JOIN policies p USING (policy_id)
+  WHERE m.deleted_at IS NULL AND m.content_date <= DATE '2025-07-01'
+    AND NOT coalesce(m.restored_at >= m.archived_at, false)
+)
+SELECT c.policy_id, c.schema_name, c.table_name, c.content_date, c.content_rows, a.rows AS stored_rows,
+       CASE WHEN a.rows = c.content_rows THEN 'restored' ELSE 'mismatch' END AS status
+FROM cand c JOIN arch a
+  ON a.date_col = 'st_date' AND a.schema_name = c.schema_name AND a.table_name = c.table_name
+ AND a.content_date = c.content_date
+"""

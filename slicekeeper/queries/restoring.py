@@ -109,3 +109,26 @@ def archive_statistics(spark: SparkSession, folder: str) -> DataFrame:
     parsed = materialize(spark, af.parse_archives(t.archive_contents), f"{work}/parsed")
     status = af.file_status(parsed)
     return rep.archive_statistics(status, af.records(parsed, status), t.archive_files, t.manifest)
+
+
+def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the due call-record slices, then restore them from the fresh Parquet archive.
+
+    Per slice: the manifest count, the rows stored in the archive and ``restored`` or
+    ``mismatch``.  A freshly archived slice must come back whole; slices whose manifest also
+    counts archives kept elsewhere (earlier runs of the old tool) are refused.
+    """
+    from slicekeeper.plans import archive as archive_job
+
+    session.prepare(spark)
+    t = Tables(spark, folder)
+    work = session.new_work_dir(spark, "restore_from_archive")
+    res = archive_job.archive_run(spark, t, D.AS_OF, D.RUN_ID, f"{work}/archive", f"{work}/out",
+                                  keep_source=True, run_ts=D.RUN_TS)
+    calls = res.slices.filter(F.col("source") == "call_records").select(*SLICE_KEY)
+    archived = res.report.filter(F.col("status") == "archived").select(*SLICE_KEY).join(calls, SLICE_KEY, "left_semi")
+    mine = res.manifest.join(archived, SLICE_KEY, "left_semi")
+    status, _ = job.restore_from_archive(spark, f"{work}/archive/call_records", t.call_records.schema, mine,
+                                         t.policies, D.RESTORE_UPTO)
+    return status.select("policy_id", *SLICE_KEY, F.col("content_rows").cast("bigint"),
+                         F.col("stored_rows").cast("bigint"), "status")

@@ -14,14 +14,13 @@ _RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the operators assume (UTC session zone, AQE, dynamic overwrite)."""
+    """Apply the runtime settings the operators assume (UTC session zone, adaptive execution)."""
     for key, value in _RUNTIME_CONF.items():
         spark.conf.set(key, value)
     return spark
