@@ -10,8 +10,6 @@ resolved in the previous day's own month.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,7 +51,3 @@ def in_window(ts: Column, kind, days, start_s, stop_s) -> Column:
     inside = F.when(start_c <= stop_c, same_day).otherwise(crossing)
     return F.when(ts.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(inside, F.lit(False)))
 
-
-def window_days(kind: str, days: Sequence[int]) -> tuple[str, list[int]]:
-    """Normalise a Python-side rule (used by callers building literal rules)."""
-    return kind, [int(d) for d in days]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,5 +166,3 @@ def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "l
     return ordered.mapInPandas(_throttle_sorted(int(period), carry), schema)
 
 
-def as_date(value) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value

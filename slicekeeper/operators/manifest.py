@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicekeeper.functions.dates import unquote
+from slicekeeper.functions.dates import lit_ts, unquote
 from slicekeeper.operators import SLICE_KEY
 
 MANIFEST_COLUMNS = [
@@ -89,8 +89,6 @@ def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str) -> DataFra
 
 def stamp(manifest: DataFrame, keys: DataFrame, column: str, at) -> DataFrame:
     """Set ``column`` (``restored_at`` or ``deleted_at``) to ``at`` on manifest rows whose key is in ``keys``."""
-    from slicekeeper.functions.dates import lit_ts
-
     flagged = keys.select(*SLICE_KEY).distinct().withColumn("_hit", F.lit(True))
     m = manifest.withColumn("table_name", unquote(F.col("table_name")))
     j = m.join(flagged, SLICE_KEY, "left")

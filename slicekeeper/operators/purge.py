@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicekeeper.operators import SLICE_KEY
 
 
 def purge_slices(source: DataFrame, slices: DataFrame, date_cols: list[str]) -> DataFrame:
@@ -80,5 +79,3 @@ def drop_tables(inventory: DataFrame, retired: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
-
-__all__ = ["SLICE_KEY", "purge_slices", "purge_before_cutoff", "retirable_tables", "drop_tables", "union_all"]

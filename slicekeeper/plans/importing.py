@@ -40,7 +40,7 @@ def file_report(status: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
                     F.col("manifest_rows").cast("bigint"), st.alias("status"), "header", "error")
 
 
-def import_reference_archives(spark: SparkSession, contents: DataFrame, manifest: DataFrame, root: str,
+def import_legacy_archives(spark: SparkSession, contents: DataFrame, manifest: DataFrame, root: str,
                               out_dir: str) -> ImportResult:
     """Validate every old-layout file; import the sound ones, quarantine the rest.
 

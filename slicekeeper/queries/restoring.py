@@ -88,11 +88,11 @@ def reconcile_slices(spark: SparkSession, folder: str) -> DataFrame:
                     st.alias("status"))
 
 
-def import_reference_archives(spark: SparkSession, folder: str) -> DataFrame:
+def import_legacy_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Validate old-layout archives; import sound files as typed slices and quarantine the rest."""
     t = _tables(spark, folder)
     work = session.new_work_dir(spark, "import_archives")
-    return imp.import_reference_archives(spark, t.archive_contents, t.manifest, D.LEGACY_ROOT, work).report
+    return imp.import_legacy_archives(spark, t.archive_contents, t.manifest, D.LEGACY_ROOT, work).report
 
 
 def rebuild_manifest_from_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicekeeper import session
-from slicekeeper.operators import SLICE_KEY
 from slicekeeper.operators import selection as sel
 from slicekeeper.plans.scope import RetentionScope
 from slicekeeper.queries import defaults as D
@@ -75,7 +74,3 @@ def unmatched_tables(spark: SparkSession, folder: str) -> DataFrame:
     s = _scope(spark, folder)
     return sel.unmatched_tables(s.inventory, s.policies)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "D", "sel",
-                                                                    "session", "RetentionScope", "Tables", "SLICE_KEY",
-                                                                    "annotations")]

@@ -2,12 +2,10 @@
 
 import datetime as dt
 import gzip
-import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from slicekeeper import session
 from slicekeeper.functions.calendar import in_window
