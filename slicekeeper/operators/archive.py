@@ -190,6 +190,28 @@ def arrow_can_write(root: str) -> bool:
         return False
 
 
+def supersede_log(root: str, run_id: str) -> str:
+    """Folder listing the slices whose earlier run folders ``run_id`` replaces."""
+    return f"{root.rstrip('/')}/_supersedes/run_id={run_id}"
+
+
+def live_runs(spark: SparkSession, root: str, slices: DataFrame) -> DataFrame:
+    """``(slice key, run_id)`` of the run folders that hold each slice's archived rows now.
+
+    ``slices`` carries ``run_ids`` in the order runs were recorded.  A run that re-archived a
+    restored or tombstoned slice replaced it, so only that run and later ones count.
+    """
+    runs = slices.select(*SLICE_KEY, F.posexplode("run_ids").alias("pos", "run_id"))
+    try:
+        marks = spark.read.parquet(f"{root.rstrip('/')}/_supersedes")
+    except Exception:  # no run has replaced any slice yet
+        return runs.select(*SLICE_KEY, "run_id")
+    first = runs.join(marks.select(*SLICE_KEY, "run_id"), [*SLICE_KEY, "run_id"], "left_semi") \
+        .groupBy(*SLICE_KEY).agg(F.max("pos").alias("from_pos"))
+    kept = runs.join(first, SLICE_KEY, "left").filter(F.col("from_pos").isNull() | (F.col("pos") >= F.col("from_pos")))
+    return kept.select(*SLICE_KEY, "run_id")
+
+
 def stored_slice_counts(log: DataFrame) -> DataFrame:
     """Rows per slice as read back from storage, from a run's commit log."""
     return log.groupBy(*SLICE_KEY).agg(F.sum("rows").alias("actual_rows"))

@@ -100,3 +100,29 @@ def test_spark_writer_fallback_gives_the_same_layout(spark, tmp_path):
     schema = arc.archive_schema(rows)
     ra, rb = (arc.read_run(spark, r, "r1", schema).select(*rows.columns) for r in (a, b))
     assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0 and ra.exceptAll(rows).count() == 0
+
+
+def test_restore_reads_only_runs_from_the_last_replacement(spark, tmp_path):
+    from slicekeeper.plans.restore import restore_from_archive
+
+    session.prepare(spark)
+    root = str(tmp_path / "archive")
+    schema = "schema_name string, table_name string, content_date date, call_id bigint"
+    day = dt.date(2024, 1, 1)
+    # run a archived 2 rows; the slice was restored and re-archived whole by run b (3 rows);
+    # run c then added one late row
+    arc.write_slices(spark.createDataFrame([("s", "t", day, 1), ("s", "t", day, 2)], schema), root, "a")
+    arc.write_slices(spark.createDataFrame([("s", "t", day, 1), ("s", "t", day, 2), ("s", "t", day, 3)], schema), root, "b")
+    arc.write_slices(spark.createDataFrame([("s", "t", day, 4)], schema), root, "c")
+    spark.createDataFrame([("s", "t", day)], "schema_name string, table_name string, content_date date") \
+        .write.parquet(arc.supersede_log(root, "b"))
+    manifest = spark.createDataFrame(
+        [(1, "s", "t", day, False, "p", 4, dt.datetime(2024, 3, 1, tzinfo=UTC), None, None, None, "[]", ["a", "b", "c"])],
+        "policy_id int, schema_name string, table_name string, content_date date, whole_table boolean, path string, "
+        "content_rows bigint, archived_at timestamp, restored_at timestamp, deleted_at timestamp, template string, "
+        "schema_json string, run_ids array<string>")
+    policies = spark.createDataFrame([(1, None)], "policy_id int, template string")
+    payload = spark.createDataFrame([], "call_id bigint, schema_name string, table_name string").schema
+    status, rows = restore_from_archive(spark, root, payload, manifest, policies, "2024-12-31")
+    assert [r["status"] for r in status.collect()] == ["restored"]
+    assert sorted(r["call_id"] for r in rows.collect()) == [1, 2, 3, 4]
