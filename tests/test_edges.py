@@ -130,6 +130,7 @@ def _gz(text: str) -> bytes:
 
 
 def test_parse_counts_records_and_flags_broken_files(spark):
+    # made up for the test: one sound file, one cut short mid-stream, one with an unclosed quote
     good = "call_id;cdr_raw\n1;\"a;b\"\n2;\"line\nbreak\"\n3;NULL\n"
     contents = spark.createDataFrame([
         ("/srv/archive/s/20240101/t.backup.gz", bytearray(_gz(good))),
