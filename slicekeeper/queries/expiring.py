@@ -24,16 +24,17 @@ def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive files whose slice's own policy retention has passed."""
+    """Archive files whose slice's own policy retention has passed, listed after tombstoning."""
     t = _tables(spark, folder)
-    return exp.expire_archives(exp.scan_archive_files(t.archive_files, D.LEGACY_ROOT), t.manifest, t.policies, D.AS_OF)
+    work = session.new_work_dir(spark, "expire_archives")
+    return job.expire_run(spark, t.manifest, t.policies, t.archive_files, D.AS_OF, work, D.RUN_TS, D.LEGACY_ROOT).expired_files
 
 
 def expire_run(spark: SparkSession, folder: str) -> DataFrame:
     """Tombstone expired slices per policy and list their files for removal."""
     t = _tables(spark, folder)
     work = session.new_work_dir(spark, "expire_run")
-    return job.expire_run(spark, t.manifest, t.policies, t.archive_files, D.AS_OF, work, D.RUN_TS).report
+    return job.expire_run(spark, t.manifest, t.policies, t.archive_files, D.AS_OF, work, D.RUN_TS, D.LEGACY_ROOT).report
 
 
 def expiry_forecast(spark: SparkSession, folder: str) -> DataFrame:

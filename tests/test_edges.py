@@ -303,3 +303,22 @@ def test_throttle_segments_across_buckets_match_brute_force(spark):
     kept = ev.throttle_by_key(df, period=60).collect()
     assert sorted(r["log_id"] for r in kept) == _throttle_brute(evs, 60)
     assert sum(r["suppressed"] for r in kept) == len(evs) - len(kept)
+
+
+def test_expire_run_tombstones_expired_slices_and_lists_their_files(spark, tmp_path):
+    from slicekeeper.plans.expire import expire_run
+
+    pol = _policies(spark, [(1, "s", "a", 1, "DAY", 10, "record", None, "d", None, None, None, None),
+                            (2, "s", "b", 1, "DAY", 0, "record", None, "d", None, None, None, None)])
+    m = _manifest(spark, [
+        (1, "s", "a", d("2024-01-01"), False, "/r/s/20240101/a.backup.gz", 1, ts("2024-01-02 00:00:00"), None, None, None, "[]", ["x"]),
+        (1, "s", "a", d("2024-01-05"), False, "/r/s/20240105/a.backup.gz", 1, ts("2024-01-06 00:00:00"), None, None, None, "[]", ["x"]),
+        (2, "s", "b", d("2024-01-01"), False, "/r/s/20240101/b.backup.gz", 1, ts("2024-01-02 00:00:00"), None, None, None, "[]", ["x"]),
+    ])
+    files = spark.createDataFrame([("/r/s/20240101/a.backup.gz", 5), ("/r/s/20240101/b.backup.gz", 5),
+                                   ("/r/s/20240105/a.backup.gz", 5)], "path string, length bigint")
+    res = expire_run(spark, m, pol, files, "2024-01-12", str(tmp_path / "out"), ts("2024-01-12 00:00:00"), "/r")
+    gone = {(r["table_name"], r["content_date"]) for r in res.manifest.filter("deleted_at IS NOT NULL").collect()}
+    assert gone == {("a", d("2024-01-01"))}
+    assert [r["path"] for r in res.expired_files.collect()] == ["/r/s/20240101/a.backup.gz"]
+    assert [r["file_present"] for r in res.report.collect()] == [True]
