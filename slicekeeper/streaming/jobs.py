@@ -102,9 +102,15 @@ def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work:
     Each batch appends its due rows to the slices under its own ``batch-<id>`` run folder and
     writes its per-slice counts under ``batch_id=<id>``; a replayed batch overwrites both, so
     counts stay exact across restarts.  Late rows simply land in a later batch of their slice.
+    The worklist and held keys are pinned beside the checkpoint when the stream starts.
     Returns the per-slice counts summed over all batches.
     """
-    work = work.select("schema_name", "table_name", "policy_id", "date_col", "cutoff")
+    # pin the worklist and the held slices once, so micro-batches do not re-plan the selection
+    pinned = f"{checkpoint.rstrip('/')}-inputs"
+    work.select("schema_name", "table_name", "policy_id", "date_col", "cutoff").write.mode("overwrite").parquet(f"{pinned}/work")
+    held.select(*SLICE_KEY).write.mode("overwrite").parquet(f"{pinned}/held")
+    work = spark.read.parquet(f"{pinned}/work")
+    held = spark.read.parquet(f"{pinned}/held")
     date_cols = [c for c in date_cols if c in schema.fieldNames()]
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
