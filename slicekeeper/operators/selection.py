@@ -100,7 +100,8 @@ def cutoff_of(as_of: dt.date, age: int | None, unit: str | None) -> dt.date | No
     return None
 
 
-def parent_query_names(spark: SparkSession, policies: DataFrame, parents: dict[str, DataFrame], as_of) -> DataFrame:
+def parent_query_names(spark: SparkSession, policies: DataFrame, parents: dict[str, DataFrame], as_of,
+                       policy_rows: list | None = None) -> DataFrame:
     """Child table names produced by each table policy's parent query, with policy and cutoff.
 
     A parent query is Spark SQL stored in the policy; ``:cutoff`` is bound to the policy's
@@ -111,11 +112,9 @@ def parent_query_names(spark: SparkSession, policies: DataFrame, parents: dict[s
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     for name, df in parents.items():
         df.createOrReplaceTempView(name)
-    rows = (
-        policies.filter((F.col("entity") == "table") & F.col("parent_query").isNotNull())
-        .select("policy_id", "schema_name", "parent_query", "age", "age_unit")
-        .collect()
-    )
+    if policy_rows is None:
+        policy_rows = policies.collect()
+    rows = [r for r in policy_rows if r["entity"] == "table" and r["parent_query"] is not None]
     parts = []
     for r in rows:
         cutoff = cutoff_of(as_of, r["age"], r["age_unit"])
@@ -138,10 +137,11 @@ def parent_query_names(spark: SparkSession, policies: DataFrame, parents: dict[s
 
 
 def due_by_query(
-    spark: SparkSession, tables: DataFrame, policies: DataFrame, parents: dict[str, DataFrame], as_of
+    spark: SparkSession, tables: DataFrame, policies: DataFrame, parents: dict[str, DataFrame], as_of,
+    policy_rows: list | None = None,
 ) -> DataFrame:
     """Child tables named by parent queries that exist in the policy's schema; no name pattern applied."""
-    named = parent_query_names(spark, policies, parents, as_of)
+    named = parent_query_names(spark, policies, parents, as_of, policy_rows)
     return named.join(inventory_tables(tables), ["schema_name", "table_name"], "left_semi").distinct()
 
 
@@ -152,6 +152,7 @@ def worklist(
     parents: dict[str, DataFrame],
     as_of,
     policy_id: int | None = None,
+    policy_rows: list | None = None,
 ) -> DataFrame:
     """One row per selected table with the settings of the lowest-numbered selecting policy.
 
@@ -163,7 +164,8 @@ def worklist(
         "schema_name", "table_name", "policy_id"
     )
     by_name = due_by_name(tables, policies, as_of).select("schema_name", "table_name", "policy_id")
-    by_query = due_by_query(spark, tables, policies, parents, as_of).select("schema_name", "table_name", "policy_id")
+    by_query = due_by_query(spark, tables, policies, parents, as_of, policy_rows).select(
+        "schema_name", "table_name", "policy_id")
     selected = record.unionByName(by_name).unionByName(by_query)
     winners = selected.groupBy("schema_name", "table_name").agg(F.min("policy_id").alias("policy_id"))
     out = winners.join(policies.select(*POLICY_SETTINGS), "policy_id").select(
@@ -187,9 +189,10 @@ def due_tables(spark, tables, policies, parents, as_of, policy_id=None) -> DataF
     return worklist(spark, tables, policies, parents, as_of, policy_id).select(*DUE_TABLES_COLUMNS)
 
 
-def policy_date_columns(policies: DataFrame) -> list[str]:
+def policy_date_columns(policies: DataFrame, policy_rows: list | None = None) -> list[str]:
     """The distinct date columns the policies name (a handful of strings from the config table)."""
-    return sorted(r[0] for r in policies.select("date_col").where(F.col("date_col").isNotNull()).distinct().collect())
+    rows = policies.select("date_col").collect() if policy_rows is None else policy_rows
+    return sorted({r["date_col"] for r in rows if r["date_col"] is not None})
 
 
 def slice_counts(payload: dict[str, DataFrame], date_cols: list[str]) -> DataFrame:
@@ -251,10 +254,11 @@ def before_day(source: DataFrame, column: str, day: dt.date) -> Column:
     return F.col(column) < F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)).cast(kind)
 
 
-def max_cutoff(policies: DataFrame, as_of) -> dt.date | None:
+def max_cutoff(policies: DataFrame, as_of, policy_rows: list | None = None) -> dt.date | None:
     """The latest cutoff any policy can have on ``as_of`` (from the small policy table)."""
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    cuts = [cutoff_of(as_of, r["age"], r["age_unit"]) for r in policies.select("age", "age_unit").distinct().collect()]
+    rows = policies.select("age", "age_unit").collect() if policy_rows is None else policy_rows
+    cuts = [cutoff_of(as_of, r["age"], r["age_unit"]) for r in rows]
     cuts = [c for c in cuts if c is not None]
     return max(cuts) if cuts else None
 

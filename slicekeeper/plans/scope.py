@@ -50,18 +50,24 @@ class RetentionScope:
     def parents(self) -> dict[str, DataFrame]:
         return {"invoices": self.t.invoices}
 
+    @cached_property
+    def policy_rows(self) -> list:
+        """The policy table brought to the driver once (a small configuration table)."""
+        return self.policies.collect()
+
     @cached_property
     def date_cols(self) -> list[str]:
-        return sel.policy_date_columns(self.policies)
+        return sel.policy_date_columns(self.policies, self.policy_rows)
 
     @cached_property
     def row_bound(self):
         """A day no due slice reaches: rows on or after it are never read by the row scans."""
-        return sel.max_cutoff(self.policies, self.as_of)
+        return sel.max_cutoff(self.policies, self.as_of, self.policy_rows)
 
     @cached_property
     def worklist(self) -> DataFrame:
-        return sel.worklist(self.spark, self.inventory, self.policies, self.parents, self.as_of, self.policy_id)
+        return sel.worklist(self.spark, self.inventory, self.policies, self.parents, self.as_of, self.policy_id,
+                            self.policy_rows)
 
     @cached_property
     def counts(self) -> DataFrame:
