@@ -322,3 +322,42 @@ def test_expire_run_tombstones_expired_slices_and_lists_their_files(spark, tmp_p
     assert gone == {("a", d("2024-01-01"))}
     assert [r["path"] for r in res.expired_files.collect()] == ["/r/s/20240101/a.backup.gz"]
     assert [r["file_present"] for r in res.report.collect()] == [True]
+
+
+def _in_window_brute(t, kind, days, start, stop):
+    import calendar as cal
+
+    def num(day):
+        if kind == "MONTH":
+            last = cal.monthrange(day.year, day.month)[1]
+            return day.day in days or (-1 in days and day.day == last)
+        return day.isoweekday() in days
+
+    day = t.date()
+    sec = t.hour * 3600 + t.minute * 60 + t.second
+    if start <= stop:
+        return start <= sec <= stop and num(day)
+    return (sec >= start and num(day)) or (sec <= stop and num(day - dt.timedelta(days=1)))
+
+
+def test_calendar_windows_match_a_plain_evaluation(spark):
+    rnd = random.Random(3)
+    rules = []
+    for _ in range(40):
+        kind = rnd.choice(["MONTH", "WEEK", "week", "month"])
+        days = rnd.sample([-1, 0, 1, 2, 5, 7, 8, 15, 28, 29, 30, 31, 32], rnd.randrange(0, 4))
+        start, stop = rnd.randrange(0, 86400), rnd.randrange(0, 86400)
+        if rnd.random() < 0.1:
+            stop = start
+        rules.append((kind, days, start, stop))
+    base = ts("2024-01-01 00:00:00")
+    instants = [base + dt.timedelta(seconds=rnd.randrange(0, 400 * 86400), microseconds=rnd.randrange(10**6))
+                for _ in range(300)]
+    instants += [ts("2024-03-01 00:00:00"), ts("2024-02-29 23:59:59"), ts("2024-12-31 23:59:59.999999")]
+    cols = [in_window(F.col("t"), k, d, s, e).alias(f"r{i}") for i, (k, d, s, e) in enumerate(rules)]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(instants)], "n int, t timestamp")
+    got = df.select("n", *cols).collect()
+    for row in got:
+        t = instants[row["n"]]
+        for i, (k, d, s, e) in enumerate(rules):
+            assert row[f"r{i}"] == _in_window_brute(t, k, d, s, e), (t, rules[i])
