@@ -4,8 +4,8 @@ Files are ``<root>/<schema>/<yyyyMMdd>/<table>.backup.gz``: ``;`` separated, a h
 ``NULL`` for null, fields holding ``;``, a quote, a line break or edge spaces (and empty
 strings) double-quoted with inner quotes doubled; timestamps to the microsecond with a
 ``+00`` zone.  Every line is formatted by Spark expressions; Python only streams the
-finished lines of each slice into its gzip file.  The format is one file per slice, so a
-slice is written by one task, streamed batch by batch rather than held in memory.  A slice
+finished lines into gzip.  A large slice is compressed as several gzip members by several
+tasks and the members are joined into its one file by a byte copy.  A slice
 holding a text value equal to the null marker is refused, since it could not be told from
 null when read back.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicekeeper.operators import SLICE_KEY
+from slicekeeper.session import new_work_dir
 from slicekeeper.sources.archive_files import DELIMITER, NULL_MARKER
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSx"
@@ -62,67 +63,143 @@ WRITTEN_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("content_date", T.DateType()),
+    T.StructField("member", T.LongType()),
+    T.StructField("members", T.LongType()),
     T.StructField("rows_written", T.LongType()),
 ])
 
 
-def _writer(root: str, header: str):
+def _member_writer(root: str, header: str):
+    """Write each (slice, member) as one gzip member; a slice of one member goes straight to its file."""
+    names = WRITTEN_SCHEMA.fieldNames()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
         base = base.rstrip("/")
-        current, stream, gz, n, final, tmp = None, None, None, 0, None, None
+        state = {"key": None, "stream": None, "gz": None, "n": 0, "tmp": None, "final": None}
         done = []
 
         def close():
-            if gz is not None:
-                gz.close()
-                stream.close()
-                filesystem.move(tmp, final)
-                done.append((*current, n))
+            if state["gz"] is not None:
+                state["gz"].close()
+                state["stream"].close()
+                filesystem.move(state["tmp"], state["final"])
+                done.append((*state["key"], state["n"]))
+            state["gz"] = None
 
         for pdf in batches:
-            for s, t, d, line in zip(pdf["schema_name"], pdf["table_name"], pdf["content_date"], pdf["line"]):
-                key = (s, t, d)
-                if key != current:
+            cols = zip(pdf["schema_name"], pdf["table_name"], pdf["content_date"], pdf["_member"], pdf["_members"], pdf["line"])
+            for s, t, d, member, members, line in cols:
+                key = (s, t, d, int(member), int(members))
+                if key != state["key"]:
                     close()
                     folder = f"{base}/{s}/{d.strftime('%Y%m%d')}"
                     filesystem.create_dir(folder, recursive=True)
                     final = f"{folder}/{t}.backup.gz"
-                    tmp = f"{final}.writing-{uuid.uuid4().hex}"
-                    stream = filesystem.open_output_stream(tmp)
-                    gz = gzip.GzipFile(fileobj=stream, mode="wb")
-                    gz.write((header + "\n").encode("utf-8"))
-                    current, n = key, 0
-                gz.write((line + "\n").encode("utf-8"))
-                n += 1
+                    if members > 1:
+                        final = f"{folder}/.{t}.backup.gz.member-{int(member):06d}"
+                    state.update(key=key, n=0, final=final, tmp=f"{final}.writing-{uuid.uuid4().hex}")
+                    state["stream"] = filesystem.open_output_stream(state["tmp"])
+                    state["gz"] = gzip.GzipFile(fileobj=state["stream"], mode="wb")
+                    if members == 1:
+                        state["gz"].write((header + "\n").encode("utf-8"))
+                state["gz"].write((line + "\n").encode("utf-8"))
+                state["n"] += 1
         close()
         if done:
-            yield pd.DataFrame(done, columns=WRITTEN_SCHEMA.fieldNames())
+            yield pd.DataFrame(done, columns=names)
+
+    return run
+
+
+JOINED_SCHEMA = T.StructType([
+    T.StructField("schema_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("content_date", T.DateType()),
+])
+
+
+def _member_joiner(root: str, header: str):
+    """Join a slice's gzip members into its file: a header member, then the members in order.
+
+    Only bytes are copied; nothing is decompressed or compressed again.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        base = base.rstrip("/")
+        head = gzip.compress((header + "\n").encode("utf-8"))
+        done = []
+        for pdf in batches:
+            for s, t, d, numbers in zip(pdf["schema_name"], pdf["table_name"], pdf["content_date"], pdf["parts"]):
+                folder = f"{base}/{s}/{d.strftime('%Y%m%d')}"
+                final = f"{folder}/{t}.backup.gz"
+                tmp = f"{final}.writing-{uuid.uuid4().hex}"
+                parts = [f"{folder}/.{t}.backup.gz.member-{int(m):06d}" for m in numbers]
+                present = [p.type != pafs.FileType.NotFound for p in filesystem.get_file_info(parts)]
+                if not all(present):
+                    # a retried task: this slice was joined and its members removed already
+                    if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+                        done.append((s, t, d))
+                        continue
+                    raise FileNotFoundError(f"gzip members missing for {final}")
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(head)
+                    for part in parts:
+                        with filesystem.open_input_stream(part) as src:
+                            while True:
+                                chunk = src.read(1 << 22)
+                                if not chunk:
+                                    break
+                                out.write(chunk)
+                filesystem.move(tmp, final)
+                for part in parts:
+                    filesystem.delete_file(part)
+                done.append((s, t, d))
+        if done:
+            yield pd.DataFrame(done, columns=JOINED_SCHEMA.fieldNames())
 
     return run
 
 
-def export_legacy_csv(spark: SparkSession, rows: DataFrame, root: str, columns: list[str] | None = None) -> DataFrame:
+def export_legacy_csv(spark: SparkSession, rows: DataFrame, root: str, columns: list[str] | None = None,
+                      rows_per_member: int = 2_000_000, work_dir: str | None = None) -> DataFrame:
     """Write each slice of ``rows`` (payload plus ``content_date``) as one old-dialect file.
 
-    Returns ``(slice key, status, rows_written)`` with status ``written`` or
-    ``refused_null_literal``; the result is computed once by the caller writing it out.
+    A slice is compressed as ``ceil(rows / rows_per_member)`` gzip members by as many tasks;
+    members are then joined in order into the slice's file, which standard gzip readers read
+    as one stream.  Returns ``(slice key, status, rows_written)`` with status ``written`` or
+    ``refused_null_literal``.  The members' log is kept under ``work_dir`` (a fresh folder of
+    the session's shared root by default), so members are written once before they are joined.
     """
     if columns is None:
         columns = [c for c in rows.columns if c not in SLICE_KEY]
     flagged = rows.withColumn("_null_text", holds_null_literal(rows, columns))
-    refused = flagged.groupBy(*SLICE_KEY).agg(F.bool_or("_null_text").alias("refused"))
-    ok = flagged.join(refused.filter(~F.col("refused")).select(*SLICE_KEY), SLICE_KEY, "left_semi")
-    lines = ok.select(*SLICE_KEY, csv_line(ok, columns).alias("line"))
+    per_slice = flagged.groupBy(*SLICE_KEY).agg(F.bool_or("_null_text").alias("refused"), F.count(F.lit(1)).alias("_rows"))
+    members = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_member))).cast("bigint")
+    ok = flagged.join(per_slice.filter(~F.col("refused")).select(*SLICE_KEY, members.alias("_members")), SLICE_KEY)
+    lines = ok.select(*SLICE_KEY, "_members", csv_line(ok, columns).alias("line")).withColumn(
+        "_member", F.pmod(F.xxhash64("line"), F.col("_members")))
     header = DELIMITER.join(columns)
-    written = lines.repartition(*SLICE_KEY).sortWithinPartitions(*SLICE_KEY).mapInPandas(
-        _writer(root, header), WRITTEN_SCHEMA
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = lines.repartition(n, *SLICE_KEY, "_member").sortWithinPartitions(*SLICE_KEY, "_member").mapInPandas(
+        _member_writer(root, header), WRITTEN_SCHEMA
     )
-    status = refused.join(written, SLICE_KEY, "left").select(
+    log_dir = work_dir or new_work_dir(spark, "legacy_export")
+    written.write.mode("overwrite").parquet(f"{log_dir}/members")
+    log = spark.read.parquet(f"{log_dir}/members")
+    split = log.filter(F.col("members") > 1)
+    if split.take(1):
+        multi = split.groupBy(*SLICE_KEY).agg(F.array_sort(F.collect_list("member")).alias("parts"))
+        multi.repartition(n, *SLICE_KEY).mapInPandas(_member_joiner(root, header), JOINED_SCHEMA) \
+            .write.mode("overwrite").parquet(f"{log_dir}/joined")
+    counts = log.groupBy(*SLICE_KEY).agg(F.sum("rows_written").alias("rows_written"))
+    return per_slice.join(counts, SLICE_KEY, "left").select(
         *SLICE_KEY,
         F.when(F.col("refused"), "refused_null_literal").otherwise("written").alias("status"),
         F.when(F.col("refused"), F.lit(0)).otherwise(F.col("rows_written")).cast("bigint").alias("rows_written"),
     )
-    return status
