@@ -61,6 +61,3 @@ def name_reference_date(as_of: dt.date | str, fmt: Column) -> Column:
     has_day = F.lower(fmt).contains("d")
     return F.when(has_day, lit_date(as_of)).otherwise(F.trunc(lit_date(as_of), "month"))
 
-
-def yyyymmdd(date: Column) -> Column:
-    return F.date_format(date, "yyyyMMdd")

@@ -49,11 +49,6 @@ def run_folder(root: str, run_id: str) -> str:
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 
-def escape_partition_value(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(c):02X}" if (c in _ESCAPED or ord(c) < 0x20) else c for c in value)
-
-
 WRITTEN_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
