@@ -65,8 +65,11 @@ def match_tables(tables: DataFrame, policies: DataFrame) -> DataFrame:
 
 def due_by_name(tables: DataFrame, policies: DataFrame, as_of) -> DataFrame:
     """Tables of name-dated table policies whose name date lies strictly before the cutoff."""
-    pol = policies.filter((F.col("entity") == "table") & F.col("parent_query").isNull())
-    pairs = _pattern_pairs(tables, pol)
+    return _due_by_name(_pattern_pairs(tables, policies), as_of)
+
+
+def _due_by_name(pairs: DataFrame, as_of) -> DataFrame:
+    pairs = pairs.filter((F.col("entity") == "table") & F.col("parent_query").isNull())
     nd = name_date(F.col("table_name"), F.col("name_date_regex"), F.col("name_date_format"))
     ref = name_reference_date(as_of, F.col("name_date_format"))
     return (
@@ -160,10 +163,9 @@ def worklist(
     named by parent queries.  Carries ``keep_days``, ``age`` and ``age_unit`` besides the
     columns of :func:`due_tables`.
     """
-    record = _pattern_pairs(tables, policies.filter(F.col("entity") == "record")).select(
-        "schema_name", "table_name", "policy_id"
-    )
-    by_name = due_by_name(tables, policies, as_of).select("schema_name", "table_name", "policy_id")
+    pairs = _pattern_pairs(tables, policies)
+    record = pairs.filter(F.col("entity") == "record").select("schema_name", "table_name", "policy_id")
+    by_name = _due_by_name(pairs, as_of).select("schema_name", "table_name", "policy_id")
     by_query = due_by_query(spark, tables, policies, parents, as_of, policy_rows).select(
         "schema_name", "table_name", "policy_id")
     selected = record.unionByName(by_name).unionByName(by_query)
