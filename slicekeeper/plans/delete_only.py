@@ -31,7 +31,7 @@ def delete_only_run(spark: SparkSession, tables: Tables, as_of, out_dir: str, po
     scope = RetentionScope(spark, tables, as_of, policy_id)
     out = out_dir.rstrip("/")
     counts = materialize(spark, scope.counts, f"{out}/slice_counts")
-    scope.__dict__["counts"] = counts
+    scope.pin_counts(counts)
     gone = materialize(
         spark, scope.deleting().select(*SLICE_KEY, "policy_id", "rows", "source", "date_col", "entity"), f"{out}/removed"
     )

@@ -81,6 +81,12 @@ class RetentionScope:
     def unheld(self) -> DataFrame:
         return sel.apply_restore_hold(self.due, self.manifest, self.policies, self.as_of)
 
+    def pin_counts(self, counts: DataFrame) -> None:
+        """Use ``counts`` (the slice counts, written out by the job) from now on."""
+        self.__dict__["counts"] = counts
+        for derived in ("due", "unheld"):
+            self.__dict__.pop(derived, None)
+
     def archiving(self) -> DataFrame:
         """Unheld due slices of policies that archive (``keep_days >= 0``)."""
         return self.unheld.filter(F.col("keep_days") >= 0)
