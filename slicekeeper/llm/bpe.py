@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,12 +31,51 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer without truncation and padding, on one thread: Spark runs a task on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def split_words(text: str) -> list[str]:
     """Parts of ``text`` between single spaces; a run of spaces stays inside its part."""
     parts = text.split(" ")
     return _LONE_SPACE.split(text) if "" in parts else parts
 
 
+class ByteEncoder:
+    """Token ids of whole texts under a byte-level vocabulary, as little-endian 32-bit numbers.
+
+    Latin text goes through ``tiktoken``, which gives the same ids several times faster. Text with
+    other characters, whose classes may differ between Unicode versions, goes through ``tokenizers``.
+    """
+
+    _OTHER = re.compile("[^\t-\r -~\xa0-\u024f\u2013-\u2026]")
+    _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        special = {added.content: i for i, added in self.tokenizer.get_added_tokens_decoder().items()}
+        # Vocabulary files write printable bytes as themselves and the others as characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = [byte for byte in range(256) if byte not in printable]
+        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+        ranks = {
+            bytes(map(byte_of.__getitem__, token)): i
+            for token, i in self.tokenizer.get_vocab().items()
+            if token not in special
+        }
+        self.fast = tiktoken.Encoding("bytes", pat_str=self._SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        if self._OTHER.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers, with every distinct word encoded once.
 

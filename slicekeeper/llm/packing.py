@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicekeeper.llm.bpe import WordEncoder, tokenizer_file
+from slicekeeper.llm.bpe import ByteEncoder, tokenizer_file
 from slicekeeper.llm.common import pinned, read_table
 
 END_OF_DOCUMENT = (2).to_bytes(4, "little")
@@ -23,12 +23,12 @@ def tokenised_pieces(docs: DataFrame, capacity: int = 1024, tokenizer: str = "by
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file(tokenizer))
+        encoder = ByteEncoder(tokenizer_file(tokenizer))
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
                 rows, numbers, starts, lengths, ids = [], [], [], [], []
-                for row, found in enumerate(encoder.encode(part["text"].to_pylist())):
+                for row, found in enumerate(map(encoder.encode, part["text"].to_pylist())):
                     found += END_OF_DOCUMENT
                     total = len(found) // 4
                     edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
