@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,12 +82,13 @@ def _slice_file_writer(folder: str, payload: list[str]):
 
         filesystem, base = pafs.FileSystem.from_uri(folder)
         base = base.rstrip("/")
-        state = {"key": None, "writer": None, "tmp": None, "final": None, "rows": 0}
+        state = {"key": None, "writer": None, "stream": None, "tmp": None, "final": None, "rows": 0}
         done = []
 
         def close():
             if state["writer"] is not None:
                 state["writer"].close()
+                state["stream"].close()  # object stores show a file only once its stream is closed
                 filesystem.move(state["tmp"], state["final"])
                 # read the finished file back from storage: its footer's row count is what is archived
                 with filesystem.open_input_file(state["final"]) as f:
@@ -101,7 +103,8 @@ def _slice_file_writer(folder: str, payload: list[str]):
             filesystem.create_dir(slice_dir, recursive=True)
             state.update(key=key, rows=0, final=f"{slice_dir}/part-{bucket:05d}.parquet",
                          tmp=f"{slice_dir}/.part-{bucket:05d}.{uuid.uuid4().hex}.tmp")
-            state["writer"] = pq.ParquetWriter(filesystem.open_output_stream(state["tmp"]), schema, compression="snappy")
+            state["stream"] = filesystem.open_output_stream(state["tmp"])
+            state["writer"] = pq.ParquetWriter(state["stream"], schema, compression="snappy")
 
         for batch in batches:
             keys = list(zip(*(batch.column(c).to_pylist() for c in key_cols)))
@@ -159,6 +162,7 @@ def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1
         .select(*SLICE_KEY, "_bucket", *payload)
     )
     spark = rows.sparkSession
+    root = qualified(spark, root)
     log = commit_log(root, run_id)
     if arrow_can_write(root) and not force_spark_writer:
         written = spread.mapInArrow(_slice_file_writer(run_folder(root, run_id), payload), WRITTEN_SCHEMA)
@@ -174,12 +178,23 @@ def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1
     return spark.read.parquet(log)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host Spark would use for it.
+
+    pyarrow takes a path without a scheme for the local disk, Spark for the cluster's default
+    file system; both must write to the same place.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return f"file://{full[5:]}" if full.startswith("file:/") and not full.startswith("file://") else full
+
+
 def arrow_can_write(root: str) -> bool:
     """Whether pyarrow can open the storage behind ``root`` (local, S3, GCS, HDFS with libhdfs)."""
     try:
         from pyarrow import fs as pafs
 
-        pafs.FileSystem.from_uri(root if "://" in root or root.startswith("/") else f"/{root}")
+        pafs.FileSystem.from_uri(root)
         return True
     except Exception:
         return False
@@ -190,6 +205,11 @@ def supersede_log(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/_supersedes/run_id={run_id}"
 
 
+def run_report(root: str, run_id: str) -> str:
+    """Folder of the report a finished run leaves beside its archives."""
+    return f"{root.rstrip('/')}/_reports/run_id={run_id}"
+
+
 def live_runs(spark: SparkSession, root: str, slices: DataFrame) -> DataFrame:
     """``(slice key, run_id)`` of the run folders that hold each slice's archived rows now.
 
@@ -199,7 +219,10 @@ def live_runs(spark: SparkSession, root: str, slices: DataFrame) -> DataFrame:
     runs = slices.select(*SLICE_KEY, F.posexplode("run_ids").alias("pos", "run_id"))
     try:
         marks = spark.read.parquet(f"{root.rstrip('/')}/_supersedes")
-    except Exception:  # no run has replaced any slice yet
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no run has replaced any slice yet
         return runs.select(*SLICE_KEY, "run_id")
     first = runs.join(marks.select(*SLICE_KEY, "run_id"), [*SLICE_KEY, "run_id"], "left_semi") \
         .groupBy(*SLICE_KEY).agg(F.max("pos").alias("from_pos"))

@@ -57,10 +57,14 @@ def retirable_tables(candidates: DataFrame, counts: DataFrame, removed: DataFram
 
     ``candidates``: worklist rows (schema, table, policy_id, date_col).  ``counts``: rows per
     slice for every date column (NULL dates included).  ``removed``: slices with ``rows``.
+    Every date column counts all rows of a table, so a table's rows are known whatever column its
+    policy names.
     """
-    live = counts.join(
-        candidates.select("schema_name", "table_name", "date_col"), ["schema_name", "table_name", "date_col"]
-    ).groupBy("schema_name", "table_name").agg(F.sum("rows").alias("live_rows"))
+    live = (
+        counts.groupBy("schema_name", "table_name", "source", "date_col").agg(F.sum("rows").alias("rows"))
+        .groupBy("schema_name", "table_name", "source").agg(F.max("rows").alias("rows"))
+        .groupBy("schema_name", "table_name").agg(F.sum("rows").alias("live_rows"))
+    )
     gone = removed.groupBy("schema_name", "table_name").agg(F.sum("rows").alias("removed_rows"))
     j = candidates.select("schema_name", "table_name", "policy_id").join(live, ["schema_name", "table_name"], "left").join(
         gone, ["schema_name", "table_name"], "left"

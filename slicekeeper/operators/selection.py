@@ -197,20 +197,27 @@ def policy_date_columns(policies: DataFrame, policy_rows: list | None = None) ->
     return sorted({r["date_col"] for r in rows if r["date_col"] is not None})
 
 
-def slice_counts(payload: dict[str, DataFrame], date_cols: list[str]) -> DataFrame:
+def slice_counts(payload: dict[str, DataFrame], date_cols: list[str], before: dt.date | None = None) -> DataFrame:
     """Live rows per ``(schema_name, table_name, UTC day of date_col)`` for each payload table.
 
     Counted once per date column a policy may use and that the payload table has; rows with
     a NULL date form their own group.  Repeated rows count each time.  Only the key and the
     date column are read from the payload, and the partial aggregate runs before the shuffle.
+    ``before`` is pushed into the scan: later rows and rows without a date are then not counted.
+    Without it, a payload table with none of the date columns is counted under a NULL one.
     """
     parts = []
     for source, df in payload.items():
+        if before is None and not set(date_cols) & set(df.columns):
+            undated = df.groupBy("schema_name", "table_name").agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(undated.select(F.lit(source).alias("source"), F.lit(None).cast("string").alias("date_col"),
+                                        "schema_name", "table_name", F.lit(None).cast("date").alias("content_date"), "rows"))
         for c in date_cols:
             if c not in df.columns:
                 continue
+            scoped = df.filter(before_day(df, c, before)) if before is not None else df
             parts.append(
-                df.groupBy("schema_name", "table_name", F.to_date(F.col(c)).alias("content_date"))
+                scoped.groupBy("schema_name", "table_name", F.to_date(F.col(c)).alias("content_date"))
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(source).alias("source"), F.lit(c).alias("date_col"),
                         "schema_name", "table_name", "content_date", "rows")

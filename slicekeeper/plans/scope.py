@@ -75,7 +75,9 @@ class RetentionScope:
 
     @cached_property
     def due(self) -> DataFrame:
-        return sel.due_slices(self.worklist, self.counts)
+        pinned = self.__dict__.get("counts")
+        counts = sel.slice_counts(self.payload, self.date_cols, self.row_bound) if pinned is None else pinned
+        return sel.due_slices(self.worklist, counts)
 
     @cached_property
     def unheld(self) -> DataFrame:
