@@ -3,8 +3,8 @@
 A text is cut into chunks at spaces picked by a rolling hash of the bytes before them, so equal
 passages of different documents give equal chunks wherever they stand. A chunk seen before is taken
 from memory; a new one is put together from its words, each distinct word being encoded once. Where
-two chunks meet, the words around the cut are encoded together and compared; if they differ, the
-window grows, and in the end both chunks are encoded as one.
+two chunks meet, the words around the cut are encoded together and compared with what they give
+apart; if that differs, the chunks are encoded as one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,17 @@ from tokenizers import Tokenizer
 from slicekeeper.llm.common import read_table
 
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LONE_START = re.compile(r" \S")
+
+
+def _last_word(chunk: str) -> str:
+    return chunk[chunk.rfind(" ") + 1 :]
+
+
+def _first_word(chunk: str) -> str:
+    """The word after the space that starts ``chunk``."""
+    end = chunk.find(" ", 1)
+    return chunk[1:] if end < 0 else chunk[1:end]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -83,11 +95,8 @@ class WordEncoder:
     stay in memory.
     """
 
-    def __init__(self, path: str, kept_words: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, path: str, kept_words: int = 2_000_000):
+        self.tokenizer = load_tokenizer(path)
         self.kept_words = kept_words
         self.known: dict[str, bytes] = {}
 
@@ -105,11 +114,8 @@ class WordEncoder:
             part = fresh[start : start + 4096]
             self.known.update(zip(part, self.encode_whole([" " + word for word in part]), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [split_words(text) for text in texts]
-        self.learn({word for words in split for word in words[1:]})
-        first = self.encode_whole([words[0] for words in split])
-        return [start + b"".join(map(self.known.__getitem__, words[1:])) for start, words in zip(first, split, strict=True)]
+    def join(self, words: list[str]) -> bytes:
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def cut_chunks(text: str, mean_words: int = 64, window: int = 8) -> list[str]:
@@ -135,37 +141,36 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [self._join(cut_chunks(text)) for text in texts]
-        fresh = list({chunk for found in chunks for chunk in found}.difference(self.known))
+        cut = [cut_chunks(text) for text in texts]
+        fresh = {chunk for chunks in cut for chunk in chunks}
         if len(self.known) + len(fresh) > self.kept_chunks:
             self.known = {}
-            fresh = list({chunk for found in chunks for chunk in found})
-        self.known.update(zip(fresh, self.words.encode(fresh), strict=True))
-        return [b"".join(map(self.known.__getitem__, found)) for found in chunks]
-
-    def _join(self, chunks: list[str]) -> list[str]:
-        """Merge neighbouring chunks whose joint encoding is not the sum of theirs."""
-        joined = chunks[:1]
-        for chunk in chunks[1:]:
-            if self._agrees(joined[-1], chunk):
-                joined.append(chunk)
+        words = {chunk: split_words(chunk[1:]) for chunk in fresh.difference(self.known) if _LONE_START.match(chunk)}
+        ends = {(_last_word(a), _first_word(b)) for chunks in cut for a, b in zip(chunks, chunks[1:], strict=False)}
+        self.words.learn({word for found in words.values() for word in found}.union(*ends))
+        self.known.update((chunk, self.words.join(found)) for chunk, found in words.items())
+        whole = list(fresh.difference(self.known))  # starts of texts, which have no space before them
+        self.known.update(zip(whole, self.words.encode_whole(whole), strict=True))
+        pairs = list(ends)
+        joint = self.words.encode_whole([f" {a} {b}" for a, b in pairs])
+        wrong = {pair for pair, ids in zip(pairs, joint, strict=True) if ids != self.words.join(pair)}
+        return [self._repair(chunks, wrong) for chunks in cut]
+
+    def _repair(self, chunks: list[str], wrong: set[tuple[str, str]]) -> bytes:
+        """The chunks' ids end to end; chunks that do not agree where they meet are encoded as one."""
+        merged = chunks[:1]
+        for before, chunk in zip(chunks, chunks[1:], strict=False):
+            if wrong and (_last_word(before), _first_word(chunk)) in wrong:
+                merged[-1] += chunk
             else:
-                joined[-1] += chunk
-        return joined
-
-    def _agrees(self, left: str, right: str) -> bool:
-        """Whether some window around the cut encodes to the ids of its two halves."""
-        size = 16
-        while True:
-            before = left[max(0, left.rfind(" ", 0, max(0, len(left) - size))) :]
-            end = right.find(" ", size)
-            after = right if end < 0 else right[:end]
-            whole, first, second = self.words.encode_whole([before + after, before, after])
-            if whole == first + second:
-                return True
-            if before == left and after == right:
-                return False
-            size *= 4
+                merged.append(chunk)
+        return b"".join(self.known[c] if c in self.known else self.words.encode_whole([c])[0] for c in merged)
+
+
+@cache
+def _worker_encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, so words and chunks stay known between tasks."""
+    return ChunkEncoder(path)
 
 
 class Decoder:
@@ -192,7 +197,7 @@ def encode_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> D
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_file(tokenizer))
+        encoder = _worker_encoder(tokenizer_file(tokenizer))
         decoder = Decoder(encoder.words.tokenizer)
         for batch in batches:
             for start in range(0, len(batch), 256):

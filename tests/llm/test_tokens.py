@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from slicekeeper.llm.bpe import ChunkEncoder, WordEncoder, cut_chunks, encode_documents, tokenizer_file
+from slicekeeper.llm.bpe import ByteEncoder, ChunkEncoder, cut_chunks, encode_documents, tokenizer_file
 from slicekeeper.llm.packing import best_fit_plan, pack_pieces, tokenised_pieces
 
 
@@ -20,22 +20,31 @@ def plain(name):
 
 BYTES, WORDS = plain("byte_bpe_50k.json"), plain("word_bpe_49k.json")
 ENCODERS = [
-    (BYTES, WordEncoder(tokenizer_file("byte_bpe_50k.json"))),
-    (WORDS, WordEncoder(tokenizer_file("word_bpe_49k.json"))),
-    (BYTES, ChunkEncoder(tokenizer_file("byte_bpe_50k.json"))),
-    (WORDS, ChunkEncoder(tokenizer_file("word_bpe_49k.json"), kept_chunks=50)),
+    (BYTES, lambda text, e=ByteEncoder(tokenizer_file("byte_bpe_50k.json")): e.encode(text)),
+    (BYTES, lambda text, e=ChunkEncoder(tokenizer_file("byte_bpe_50k.json")): e.encode([text])[0]),
+    (WORDS, lambda text, e=ChunkEncoder(tokenizer_file("word_bpe_49k.json"), kept_chunks=50): e.encode([text])[0]),
 ]
 PARTS = st.sampled_from([" ", " ", "  ", "\n", "\t", "a", "the", "'s", "é", "́", "12", "!!", "<|endoftext|>", "\x1c", " ", "漢", "İ", "👩"])
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(PARTS, max_size=40).map("".join) | st.text(max_size=60))
+LATIN = st.text(st.characters(max_codepoint=0x24F), max_size=60)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(PARTS, max_size=40).map("".join) | st.text(max_size=60) | LATIN)
 def test_ids_equal_plain_encoding(text):
-    for tokenizer, encoder in ENCODERS:
-        found = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+    for tokenizer, encode in ENCODERS:
+        found = np.frombuffer(encode(text), "<u4").tolist()
         assert found == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_texts_equal_plain_encoding(text_rows):
+    texts = [" ".join([t or "" for _, t, _ in text_rows[i : i + 40]]) for i in range(0, 280, 40)]
+    for tokenizer, encode in ENCODERS:
+        for text in texts:
+            assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_chunks_follow_content():
     passage = " ".join(f"word{i * i}" for i in range(2000))
     first, second = cut_chunks("one start " + passage), cut_chunks("quite another start " + passage)
