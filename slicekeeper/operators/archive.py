@@ -56,6 +56,7 @@ WRITTEN_SCHEMA = T.StructType([
     T.StructField("content_date", T.DateType()),
     T.StructField("bucket", T.LongType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("file", T.StringType()),
 ])
 
 
@@ -93,7 +94,7 @@ def _slice_file_writer(folder: str, payload: list[str]):
                 # read the finished file back from storage: its footer's row count is what is archived
                 with filesystem.open_input_file(state["final"]) as f:
                     stored = pq.ParquetFile(f).metadata.num_rows
-                done.append((*state["key"], stored))
+                done.append((*state["key"], stored, state["final"]))
             state["writer"] = None
 
         def open_for(key, schema):
@@ -123,14 +124,14 @@ def _slice_file_writer(folder: str, payload: list[str]):
             cols = list(zip(*done))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()), pa.array(cols[2], pa.date32()),
-                 pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64())],
+                 pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), pa.array(cols[5], pa.string())],
                 names=WRITTEN_SCHEMA.fieldNames())
 
     return run
 
 
 def commit_log(root: str, run_id: str) -> str:
-    """Folder of a run's commit log: stored rows per (slice, bucket) file, read back after writing."""
+    """Folder of a run's commit log: each file it wrote with its slice and the rows read back from it."""
     return f"{root.rstrip('/')}/_commits/run_id={run_id}"
 
 
@@ -172,8 +173,8 @@ def write_slices(rows: DataFrame, root: str, run_id: str, rows_per_file: int = 1
         spread.drop("_bucket").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file) \
             .partitionBy(*SLICE_KEY).parquet(run_folder(root, run_id))
         stored = spark.read.schema(T.StructType([rows.schema[c] for c in payload])).parquet(run_folder(root, run_id))
-        stored.groupBy(*SLICE_KEY).agg(F.count(F.lit(1)).alias("rows")).select(
-            *SLICE_KEY, F.lit(0).cast("bigint").alias("bucket"), F.col("rows").cast("bigint")
+        stored.groupBy(*SLICE_KEY, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows")).select(
+            *SLICE_KEY, F.lit(0).cast("bigint").alias("bucket"), F.col("rows").cast("bigint"), "file"
         ).write.mode("overwrite").parquet(log)
     return spark.read.parquet(log)
 

@@ -42,15 +42,19 @@ def normalize_manifest(manifest: DataFrame) -> DataFrame:
     return one_row_per_slice(m)
 
 
-def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str) -> DataFrame:
+def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str | None = None) -> DataFrame:
     """Merge newly archived slices into the manifest (idempotent per ``run_id``).
 
+    Slices written in several parts carry the parts' ids in a ``run_ids`` column instead.
+
     New keys are inserted.  On a known key the count is replaced when the old slice is
     currently restored or tombstoned and added to otherwise; archive time and template are
     taken from the new row, the tombstone is cleared and ``run_id`` is appended.  A key that
     already lists ``run_id`` was merged by this run before and keeps its count.  Keys without
     a new row pass unchanged.
     """
+    if "run_ids" not in new.columns:
+        new = new.withColumn("run_ids", F.array(F.lit(run_id)))
     old = one_row_per_slice(manifest)
     o = old.select(*SLICE_KEY, *[F.col(c).alias("o_" + c) for c in old.columns if c not in SLICE_KEY])
     n_cols = [c for c in new.columns if c not in SLICE_KEY]
@@ -59,7 +63,7 @@ def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str) -> DataFra
     has_old = F.col("o_archived_at").isNotNull()
     has_new = F.col("n_present").isNotNull()
     merged = has_old & has_new
-    already = F.coalesce(F.array_contains(F.col("o_run_ids"), F.lit(run_id)), F.lit(False))
+    already = F.coalesce(F.arrays_overlap("o_run_ids", "n_run_ids"), F.lit(False))
     replace = F.coalesce(F.col("o_restored_at") >= F.col("o_archived_at"), F.lit(False)) | F.col("o_deleted_at").isNotNull()
 
     def pick(name: str, merged_value=None):
@@ -70,7 +74,7 @@ def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str) -> DataFra
     rows = F.when(already, F.col("o_content_rows")).when(replace, F.col("n_content_rows")).otherwise(
         F.col("o_content_rows") + F.col("n_content_rows")
     )
-    runs = F.when(already, F.col("o_run_ids")).otherwise(F.concat(F.col("o_run_ids"), F.array(F.lit(run_id))))
+    runs = F.when(already, F.col("o_run_ids")).otherwise(F.concat("o_run_ids", "n_run_ids"))
     out = j.select(
         pick("policy_id"),
         *SLICE_KEY,
@@ -82,7 +86,7 @@ def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str) -> DataFra
         F.when(has_new, F.lit(None).cast("timestamp")).otherwise(F.col("o_deleted_at")).alias("deleted_at"),
         pick("template", F.col("n_template")),
         pick("schema_json"),
-        F.when(merged, runs).when(has_new, F.array(F.lit(run_id))).otherwise(F.col("o_run_ids")).alias("run_ids"),
+        F.when(merged, runs).when(has_new, F.col("n_run_ids")).otherwise(F.col("o_run_ids")).alias("run_ids"),
     )
     return out
 

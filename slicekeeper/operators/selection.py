@@ -154,11 +154,14 @@ def worklist(
     policies: DataFrame,
     parents: dict[str, DataFrame],
     as_of,
-    policy_id: int | None = None,
+    policy_id: int | list[int] | None = None,
     policy_rows: list | None = None,
 ) -> DataFrame:
     """One row per selected table with the settings of the lowest-numbered selecting policy.
 
+    ``policy_id`` keeps the tables won by one policy or by any of a list; the other policies
+    still take part in deciding who wins.
+
     Selected are: every table matched by a record policy, tables due by name, and tables
     named by parent queries.  Carries ``keep_days``, ``age`` and ``age_unit`` besides the
     columns of :func:`due_tables`.
@@ -177,7 +180,8 @@ def worklist(
         "template", "hold_days", "keep_days", "age", "age_unit",
     )
     if policy_id is not None:
-        out = out.filter(F.col("policy_id") == F.lit(int(policy_id)))
+        wanted = policy_id if isinstance(policy_id, list) else [int(policy_id)]
+        out = out.filter(F.col("policy_id").isin(wanted))
     return out
 
 

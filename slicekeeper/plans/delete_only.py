@@ -19,16 +19,18 @@ class DeleteResult:
     report: DataFrame
     live: dict[str, DataFrame] = field(default_factory=dict)
     inventory: DataFrame | None = None
+    retired: DataFrame | None = None
 
 
-def delete_only_run(spark: SparkSession, tables: Tables, as_of, out_dir: str, policy_id: int | None = None) -> DeleteResult:
+def delete_only_run(spark: SparkSession, tables: Tables, as_of, out_dir: str, policy_id: int | list[int] | None = None,
+                    inventory: DataFrame | None = None, payload: dict[str, DataFrame] | None = None) -> DeleteResult:
     """Remove rows dated before the cutoff under delete-only policies; retire tables left empty.
 
     Record policies remove old rows of their tables; name-dated table policies remove the
     old rows of due tables and retire a due table once no row remains.  One report row per
     removed ``(table, day)``; no archive and no manifest row is written.
     """
-    scope = RetentionScope(spark, tables, as_of, policy_id)
+    scope = RetentionScope(spark, tables, as_of, policy_id, inventory=inventory, payload=payload)
     out = out_dir.rstrip("/")
     counts = materialize(spark, scope.counts, f"{out}/slice_counts")
     scope.pin_counts(counts)
@@ -40,7 +42,7 @@ def delete_only_run(spark: SparkSession, tables: Tables, as_of, out_dir: str, po
     report = gone.join(retired.select("schema_name", "table_name", F.lit(True).alias("_r")), ["schema_name", "table_name"], "left") \
         .select("policy_id", *SLICE_KEY, F.col("rows").cast("bigint").alias("rows_deleted"),
                 F.coalesce(F.col("_r"), F.lit(False)).alias("table_retired"))
-    result = DeleteResult(report=materialize(spark, report, f"{out}/report"))
+    result = DeleteResult(report=materialize(spark, report, f"{out}/report"), retired=retired)
     for name, df in scope.payload.items():
         result.live[name] = materialize(spark, pur.purge_slices(df, gone.filter(F.col("source") == name), scope.date_cols),
                                         f"{out}/live/{name}")

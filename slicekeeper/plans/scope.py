@@ -19,7 +19,7 @@ class RetentionScope:
     worklist, the slice counts and the unheld slices plans each of them a single time.
     """
 
-    def __init__(self, spark: SparkSession, tables: Tables, as_of, policy_id: int | None = None,
+    def __init__(self, spark: SparkSession, tables: Tables, as_of, policy_id: int | list[int] | None = None,
                  manifest: DataFrame | None = None, inventory: DataFrame | None = None,
                  payload: dict[str, DataFrame] | None = None):
         self.spark = spark

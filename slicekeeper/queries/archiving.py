@@ -16,6 +16,7 @@ from slicekeeper.operators import selection as sel
 from slicekeeper.plans import archive as job
 from slicekeeper.plans.common import materialize
 from slicekeeper.plans.delete_only import delete_only_run as _delete_only
+from slicekeeper.plans.nightly import nightly_run as _nightly
 from slicekeeper.plans.scope import RetentionScope
 from slicekeeper.queries import defaults as D
 from slicekeeper.sources.tables import Tables
@@ -109,6 +110,13 @@ def delete_only_run(spark: SparkSession, folder: str) -> DataFrame:
     return _delete_only(spark, Tables(spark, folder), D.AS_OF, work).report
 
 
+def nightly_run(spark: SparkSession, folder: str, at=D.NIGHT_AT) -> DataFrame:
+    """Expire old archives, then archive or delete under every policy whose schedule is open, reported per policy."""
+    session.prepare(spark)
+    work = session.new_work_dir(spark, "nightly_run")
+    return _nightly(spark, Tables(spark, folder), at, f"{work}/archive", f"{work}/out").report
+
+
 def late_rows_after_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Live call-record slices that already have a live archive, with archived and live counts."""
     session.prepare(spark)

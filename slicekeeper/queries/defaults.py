@@ -8,6 +8,11 @@ import datetime as dt
 
 AS_OF = dt.date(2025, 7, 1)
 RUN_TS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+# Jobs that archive and then restore or expire start from the last day with content.
+LAST_DAY = dt.date(2025, 6, 30)
+RETURN_UPTO = dt.date(2024, 6, 30)
+EXPIRE_ON = dt.date(2025, 9, 30)
+NIGHT_AT = dt.datetime(2025, 6, 1, 0, 30, tzinfo=dt.timezone.utc)
 RUN_ID = "run-20250701"
 RESTORE_UPTO = dt.date(2025, 7, 1)
 RESTORE_TS = dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)

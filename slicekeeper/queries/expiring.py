@@ -8,6 +8,7 @@ from slicekeeper import session
 from slicekeeper.operators import expiry as exp
 from slicekeeper.operators import reports as rep
 from slicekeeper.plans import expire as job
+from slicekeeper.plans.retention import archive_and_expire
 from slicekeeper.queries import defaults as D
 from slicekeeper.sources.tables import Tables
 
@@ -37,6 +38,11 @@ def expire_run(spark: SparkSession, folder: str) -> DataFrame:
     return job.expire_run(spark, t.manifest, t.policies, t.archive_files, D.AS_OF, work, D.RUN_TS, D.LEGACY_ROOT).report
 
 
+def expire_own_archives(spark: SparkSession, folder: str, as_of=D.LAST_DAY, expire_on=D.EXPIRE_ON) -> DataFrame:
+    """Archive all due data, then free the slices whose policy's retention has passed by a later date."""
+    return archive_and_expire(spark, _tables(spark, folder), as_of, expire_on, D.RUN_ID)
+
+
 def expiry_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Slices, rows and bytes each policy's retention expires per day over the next days."""
     t = _tables(spark, folder)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicekeeper import session
 from slicekeeper.operators import SLICE_KEY
+from slicekeeper.operators import purge as pur
 from slicekeeper.operators import restore as rst
 from slicekeeper.operators import reports as rep
 from slicekeeper.plans import importing as imp
 from slicekeeper.plans import restore as job
+from slicekeeper.plans import returning as ret
 from slicekeeper.plans.common import materialize
 from slicekeeper.queries import defaults as D
 from slicekeeper.sources import archive_files as af
@@ -132,3 +136,47 @@ def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
                                          t.policies, D.RESTORE_UPTO)
     return status.select("policy_id", *SLICE_KEY, F.col("content_rows").cast("bigint"),
                          F.col("stored_rows").cast("bigint"), "status")
+
+
+def _live_rows(payload: dict[str, DataFrame], name: str) -> DataFrame:
+    counts = [df.groupBy("schema_name", "table_name").agg(F.count("*").alias(name)) for df in payload.values()]
+    return pur.union_all(counts)
+
+
+def restore_live_tables(spark: SparkSession, folder: str, as_of=D.LAST_DAY, upto=D.RETURN_UPTO) -> DataFrame:
+    """Archive all due data, return it up to a date, and report per table what left, came back and was recreated."""
+    from slicekeeper.plans import archive as archive_job
+
+    t = _tables(spark, folder)
+    work = session.new_work_dir(spark, "restore_live_tables")
+    now = dt.datetime.now(dt.timezone.utc)
+    gone = archive_job.archive_run(spark, t, as_of, D.RUN_ID, f"{work}/archive", f"{work}/archived", run_ts=now)
+    back = ret.restore_archive_run(spark, f"{work}/archive", D.RUN_ID, gone.manifest, t.policies, gone.live, gone.inventory,
+                                   upto, f"{work}/restored", dt.datetime.now(dt.timezone.utc))
+    key = ["schema_name", "table_name"]
+    removed = gone.report.filter("status = 'archived'").groupBy(*key, "policy_id").agg(F.sum("content_rows").alias("rows_archived"))
+    dropped = gone.retired.select(*key, "policy_id", F.lit(True).alias("_dropped"))
+    returned = back.report.groupBy(*key).agg(F.sum("rows_restored").alias("rows_restored"))
+    exists = back.inventory.select(*key).distinct().withColumn("_exists", F.lit(True))
+    report = removed.join(dropped, [*key, "policy_id"], "full_outer")
+    for part in (_live_rows(t.payload(), "rows_before"), returned, _live_rows(back.live, "rows_after"), exists):
+        report = report.join(part, key, "left")
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    was_dropped = F.coalesce("_dropped", F.lit(False))
+    return report.select(
+        *key, F.col("policy_id").cast("int"), *map(number, ["rows_before", "rows_archived", "rows_restored", "rows_after"]),
+        was_dropped.alias("dropped"), (was_dropped & F.col("_exists").isNotNull()).alias("recreated"))
+
+
+def restore_rates(spark: SparkSession, folder: str, upto=D.LAST_DAY, policy_id: int | None = None) -> DataFrame:
+    """The rates after every sound archived rating slice up to a date came back."""
+    t = _tables(spark, folder)
+    work = session.new_work_dir(spark, "restore_rates")
+    return ret.restore_files(spark, t.rate_archive_contents, t.manifest, t.policies, t.table_inventory, t.rates, "rating",
+                             upto, work, dt.datetime.now(dt.timezone.utc), policy_id).live["rating"]
+
+
+def full_call_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All call records, live and archived, as one table, without restoring anything."""
+    t = _tables(spark, folder)
+    return ret.call_history(t.call_records, t.manifest, t.archive_contents)

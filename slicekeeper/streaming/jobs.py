@@ -6,6 +6,7 @@ same checkpoint resumes where it stopped, without losing or repeating rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,8 +16,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slicekeeper.functions.calendar import in_window
+from slicekeeper.functions.dates import lit_ts
 from slicekeeper.operators import SLICE_KEY
 from slicekeeper.operators import archive as arc
+from slicekeeper.operators import manifest as man
+from slicekeeper.plans.common import materialize
 
 TAG_COLUMNS = ["log_id", "logged_at", "inside"]
 
@@ -93,7 +97,8 @@ def throttle_stream(spark: SparkSession, source: str, schema: T.StructType, sink
 
 def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work: DataFrame, held: DataFrame,
                    date_cols: list[str], archive_root: str, counts_log: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = 1, manifest: DataFrame | None = None, manifests: str | None = None,
+                   run_ts: dt.datetime | None = None) -> DataFrame:
     """Archive streamed call records into day slices and keep per-slice counts current.
 
     ``work`` is the worklist of archiving policies (``schema_name``, ``table_name``,
@@ -103,12 +108,21 @@ def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work:
     writes its per-slice counts under ``batch_id=<id>``; a replayed batch overwrites both, so
     counts stay exact across restarts.  Late rows simply land in a later batch of their slice.
     The worklist and held keys are pinned beside the checkpoint when the stream starts.
+
+    With ``manifest``, the manifest as it was before the stream began, every batch also leaves a new
+    manifest version under ``manifests``, made from that manifest and the counts of all batches so far.
+    A replayed batch thus makes the same version again.  Its ``run_ids`` name the batches that hold a
+    slice's rows.
     Returns the per-slice counts summed over all batches.
     """
     # pin the worklist and the held slices once, so micro-batches do not re-plan the selection
     pinned = f"{checkpoint.rstrip('/')}-inputs"
     work.select("schema_name", "table_name", "policy_id", "date_col", "cutoff").write.mode("overwrite").parquet(f"{pinned}/work")
     held.select(*SLICE_KEY).write.mode("overwrite").parquet(f"{pinned}/held")
+    owners = work.select(*[c for c in ("schema_name", "table_name", "entity", "template") if c in work.columns])
+    if manifest is not None:
+        owners = materialize(spark, owners, f"{pinned}/owners")
+        manifest = materialize(spark, man.normalize_manifest(manifest), f"{pinned}/manifest")
     work = spark.read.parquet(f"{pinned}/work")
     held = spark.read.parquet(f"{pinned}/held")
     date_cols = [c for c in date_cols if c in schema.fieldNames()]
@@ -128,12 +142,39 @@ def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work:
         counts = arc.stored_slice_counts(arc.write_slices(rows, archive_root, f"batch-{batch_id}"))
         pol = due.select(*SLICE_KEY, "policy_id").distinct()
         counts.join(pol, SLICE_KEY).write.mode("overwrite").parquet(f"{counts_log.rstrip('/')}/batch_id={batch_id}")
+        if manifest is not None:
+            so_far = spark.read.parquet(counts_log).filter(F.col("batch_id") <= batch_id)
+            new = streamed_slices(so_far, owners, archive_root, arc.schema_json(schema), run_ts)
+            man.upsert_manifest(manifest, new).write.mode("overwrite").parquet(manifest_version(manifests, batch_id))
 
     q = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     return manifest_counts(spark, counts_log)
 
 
+def manifest_version(manifests: str, batch_id: int) -> str:
+    return f"{manifests.rstrip('/')}/batch-{batch_id:012d}"
+
+
+def latest_manifest(spark: SparkSession, manifests: str) -> DataFrame:
+    """The manifest version of the last finished batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{manifests.rstrip('/')}/batch-*/_SUCCESS")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+
+
+def streamed_slices(log: DataFrame, owners: DataFrame, archive_root: str, columns_json: str, run_ts) -> DataFrame:
+    """Manifest rows for the slices in the count log, each with the batches that hold its rows."""
+    batches = F.array_sort(F.collect_set("batch_id"))
+    slices = log.groupBy("policy_id", *SLICE_KEY).agg(F.sum("actual_rows").cast("bigint").alias("rows"), batches.alias("batches"))
+    return slices.join(owners, ["schema_name", "table_name"]).select(
+        "policy_id", *SLICE_KEY, (F.col("entity") == "table").alias("whole_table"),
+        F.lit(archive_root).alias("path"), F.col("rows").alias("content_rows"), lit_ts(run_ts).alias("archived_at"),
+        "template", F.lit(columns_json).alias("schema_json"),
+        F.transform("batches", lambda b: F.concat(F.lit("batch-"), b.cast("string"))).alias("run_ids"),
+    )
+
+
 def manifest_counts(spark: SparkSession, counts_log: str) -> DataFrame:
     """Current per-slice counts from the per-batch count log."""
     log = spark.read.parquet(counts_log)
