@@ -71,8 +71,88 @@ THROTTLE_FIELDS = [
 ]
 
 
+# Stands for "no event kept yet": so long ago that any event is kept.
+NEVER = -(1 << 62)
+
+
+def _slot_outcomes(period: int):
+    """Reduce one slot of a segment to what follows from each state it can be entered with.
+
+    Only an event kept in the last ``period`` seconds before the slot matters.  Element ``d`` of the lists
+    stands for one kept ``d`` seconds before the slot's start, element 0 for none: ``exits`` holds the last
+    second kept in the slot, ``hidden`` how many events at its start are suppressed.
+    """
+
+    def reduce(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("sec")
+        secs, start = pdf["sec"].to_numpy(np.int64), int(pdf["_slot_start"].iloc[0])
+        following = np.searchsorted(secs, secs + period, side="right")
+        final = secs.copy()  # the last second kept when each second in turn is kept
+        for i in range(len(secs) - 1, -1, -1):
+            if following[i] < len(secs):
+                final[i] = final[following[i]]
+        first = np.searchsorted(secs, start - np.arange(period + 1) + period, side="right")
+        first[0] = 0
+        exits = np.append(final, NEVER)[first]
+        hidden = np.concatenate([[0], np.cumsum(pdf["events"].to_numpy(np.int64))])[first]
+        return pd.DataFrame({"_group": [pdf["_group"].iloc[0]], "_slot": [pdf["_slot"].iloc[0]], "_slot_start": [start],
+                             "exits": [exits], "hidden": [hidden]})
+
+    return reduce
+
+
+def _chain_slots(period: int):
+    """Walk a segment's slots in order: the last second kept before each, and what the next slot hides for it."""
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_slot")
+        last, entries, hides = NEVER, [], []
+        for start, exits, hidden in zip(pdf["_slot_start"], pdf["exits"], pdf["hidden"], strict=True):
+            state = int(start) - last if int(start) - last <= period else 0
+            entries.append(last)
+            hides.append(int(hidden[state]))
+            last = max(last, int(exits[state]))
+        return pd.DataFrame({"_group": pdf["_group"], "_slot": pdf["_slot"], "_entry": entries, "_hidden_next": [*hides[1:], 0]})
+
+    return chain
+
+
+def has_busy_keys(e: DataFrame, period: int, slot_seconds: int = 3600) -> bool:
+    """Whether a key has so many events in some slot that a segment may outlast it.
+
+    Shorter segments need no slots, which saves the passes that find their entry states; the kept events
+    are the same either way.
+    """
+    length = max(slot_seconds, period + 1)
+    per_slot = e.groupBy("source_key", F.floor(F.col("sec") / length)).agg(F.count("*").alias("events"))
+    return not per_slot.filter(F.col("events") > length / (2 * period + 2)).isEmpty()
+
+
+def throttle_slots(seg: DataFrame, period: int, slot_seconds: int = 3600) -> DataFrame:
+    """Cut long segments into slots that can be judged in parallel.
+
+    ``seg`` has ``_group`` (its segment), ``segment`` and ``sec``.  Adds ``_slot``, ``_entry`` (the last second
+    kept before the slot) and ``_hidden_next`` (events at the start of the next slot that the slot's last kept
+    event hides).  A key that never pauses is thus spread over its hours; only one small row per hour is chained.
+    """
+    length = max(slot_seconds, period + 1)
+    begin = F.floor(F.unix_micros("segment.logged_at") / 1_000_000)
+    slotted = seg.withColumn("_slot", F.floor((F.col("sec") - begin) / length))
+    long = slotted.filter("_slot > 0").select("_group").distinct()
+    seconds = slotted.join(long, "_group", "left_semi").groupBy(
+        "_group", "_slot", (begin + F.col("_slot") * length).alias("_slot_start"), "sec").agg(F.count("*").alias("events"))
+    outcomes = seconds.groupBy("_group", "_slot").applyInPandas(
+        _slot_outcomes(period), "_group string, _slot long, _slot_start long, exits array<long>, hidden array<long>")
+    states = outcomes.groupBy("_group").applyInPandas(
+        _chain_slots(period), "_group string, _slot long, _entry long, _hidden_next long")
+    return slotted.join(states, ["_group", "_slot"], "left").fillna({"_entry": NEVER, "_hidden_next": 0})
+
+
 def _throttle_sorted(period: int, carry: list[str]):
-    """Sequential throttle over rows sorted by (key, time, id); the state is one long per key."""
+    """Sequential throttle over rows sorted by (key, time, id); the state is one long per key.
+
+    Each key starts from its ``_entry`` and adds ``_hidden_next`` to what its last kept event hides.
+    """
     names = ["log_id", "source_key", "logged_at", *carry]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,22 +160,24 @@ def _throttle_sorted(period: int, carry: list[str]):
         last_kept = None
         pending = None  # the last kept row of the current key, waiting for its suppressed count
         suppressed = 0
+        hidden_next = 0
         out: list[tuple] = []
 
-        def flush_pending():
+        def flush_pending(later: int = 0):
             if pending is not None:
-                out.append((*pending, suppressed))
+                out.append((*pending, suppressed + later))
 
         for pdf in batches:
-            keys = pdf["_key"].to_numpy() if "_key" in pdf.columns else pdf["source_key"].to_numpy()
+            keys = pdf["_key"].to_numpy()
+            entries, hides = pdf["_entry"].to_numpy(dtype=np.int64), pdf["_hidden_next"].to_numpy(dtype=np.int64)
             secs = pdf["sec"].to_numpy(dtype=np.int64)
             cols = [pdf[c].to_numpy() for c in names]
             for i in range(len(pdf)):
                 k = keys[i]
                 if k != last_key:
-                    flush_pending()
-                    last_key, last_kept, pending, suppressed = k, None, None, 0
-                if last_kept is None or secs[i] - last_kept > period:
+                    flush_pending(hidden_next)
+                    last_key, last_kept, pending, suppressed, hidden_next = k, entries[i], None, 0, hides[i]
+                if secs[i] - last_kept > period:
                     flush_pending()
                     last_kept = secs[i]
                     pending = tuple(c[i] for c in cols)
@@ -105,7 +187,7 @@ def _throttle_sorted(period: int, carry: list[str]):
             if len(out) >= 10_000:
                 yield pd.DataFrame(out, columns=[*names, "suppressed"])
                 out = []
-        flush_pending()
+        flush_pending(hidden_next)
         if out:
             yield pd.DataFrame(out, columns=[*names, "suppressed"])
 
@@ -147,9 +229,10 @@ def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "l
     first event is kept; a later one is kept when it is more than ``period`` seconds after
     the last kept event.  Rows with a NULL time are ignored.  ``carry`` columns of the kept
     event are passed through.  Within a segment (see :func:`throttle_segments`) the decision
-    chains through the last kept event, so each segment is scanned in order by one task:
-    rows are hash partitioned by ``(key, segment)``, sorted within partitions and streamed
-    through Arrow batches.  A key's bursts are thus judged in parallel.
+    chains through the last kept event.  Long segments are cut into slots whose entry state is
+    known beforehand (see :func:`throttle_slots`).  Rows are hash partitioned by segment and slot,
+    sorted within partitions and streamed through Arrow batches, so a key's bursts, and the hours
+    of a burst without end, are judged in parallel.
     """
     carry = list(carry)
     e = events.filter(F.col(ts_col).isNotNull()).select(
@@ -161,8 +244,12 @@ def throttle_by_key(events: DataFrame, key: str = "source_key", ts_col: str = "l
                               F.col("segment.log_id").cast("string"))
     )
     schema = T.StructType(THROTTLE_FIELDS + [e.schema[c] for c in carry] + [T.StructField("suppressed", T.LongType())])
-    ordered = seg.repartition("source_key", "segment").sortWithinPartitions("_group", "logged_at", "log_id") \
-        .select(F.col("_group").alias("_key"), "log_id", F.col("source_key"), "logged_at", *carry, "sec")
+    if has_busy_keys(e, int(period)):
+        seg = throttle_slots(seg, int(period)).withColumn("_key", F.concat_ws("\u0000", "_group", "_slot"))
+    else:
+        seg = seg.withColumns({"_key": F.col("_group"), "_entry": F.lit(NEVER), "_hidden_next": F.lit(0).cast("bigint")})
+    ordered = seg.repartition("_key").sortWithinPartitions("_key", "logged_at", "log_id") \
+        .select("_key", "_entry", "_hidden_next", "log_id", "source_key", "logged_at", *carry, "sec")
     return ordered.mapInPandas(_throttle_sorted(int(period), carry), schema)
 
 
