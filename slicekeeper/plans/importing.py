@@ -52,7 +52,7 @@ def import_legacy_archives(spark: SparkSession, contents: DataFrame, manifest: D
     status = af.file_status(parsed)
     report = materialize(spark, file_report(status, manifest, root), f"{out}/report")
     good = report.filter(F.col("status") == "ok").select("path", *SLICE_KEY)
-    recs = af.records(parsed, status).join(good, "path")
+    recs = af.records(parsed).join(good, "path")
     typed = recs.select("path", *SLICE_KEY, *af.typed_columns(F.col("values")))
     typed.write.mode("overwrite").partitionBy(*SLICE_KEY).parquet(f"{out}/imported")
     quarantine = materialize(spark, report.filter(F.col("status") != "ok").select("path", "status", "error"),

@@ -45,9 +45,8 @@ def align_to_template(spark: SparkSession, folder: str) -> DataFrame:
     tpl = [(r["column_name"], rst.spark_type(r["data_type"])) for r in
            t.template_columns.filter((F.col("schema_name") == "rater_out") & (F.col("template_name") == "_template_rt"))
            .select("column_name", "data_type", "ordinal_position").distinct().orderBy("ordinal_position").collect()]
-    recs = af.records(af.parse_archives(t.archive_contents))
-    rater = recs.filter(F.col("path").startswith(D.LEGACY_ROOT.rstrip("/") + "/rater_out/"))
-    return rst.align_to_template(rater, tpl)
+    rater = t.archive_contents.filter(F.col("path").startswith(D.LEGACY_ROOT.rstrip("/") + "/rater_out/"))
+    return rst.align_to_template(af.records(af.parse_archives(rater)), tpl)
 
 
 def _restore(spark, folder, mode="strict") -> job.RestoreResult:
@@ -82,7 +81,7 @@ def held_slices(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded versus actual record counts of every stored archive file."""
     t = _tables(spark, folder)
-    status = af.file_status(af.parse_archives(t.archive_contents))
+    status = af.file_status(af.parse_archives(t.archive_contents, with_records=False))
     expected = t.manifest.filter(F.col("deleted_at").isNull()).groupBy("path").agg(
         F.max("content_rows").alias("expected_rows"))
     j = status.join(expected, "path", "left")
@@ -102,7 +101,7 @@ def import_legacy_archives(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_manifest_from_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest rows rebuilt from the archive files themselves."""
     t = _tables(spark, folder)
-    status = af.file_status(af.parse_archives(t.archive_contents))
+    status = af.file_status(af.parse_archives(t.archive_contents, with_records=False))
     return imp.rebuild_manifest(status, t.archive_files, t.policies, D.LEGACY_ROOT)
 
 
@@ -112,7 +111,7 @@ def archive_statistics(spark: SparkSession, folder: str) -> DataFrame:
     work = session.new_work_dir(spark, "archive_statistics")
     parsed = materialize(spark, af.parse_archives(t.archive_contents), f"{work}/parsed")
     status = af.file_status(parsed)
-    return rep.archive_statistics(status, af.records(parsed, status), t.archive_files, t.manifest)
+    return rep.archive_statistics(status, af.records(parsed), t.archive_files, t.manifest)
 
 
 def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
