@@ -18,6 +18,8 @@ RESTORE_UPTO = dt.date(2025, 7, 1)
 RESTORE_TS = dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)
 # Root of the old archive storage layout named by the manifest's paths.
 LEGACY_ROOT = "/srv/archive"
+# The carrier with the most calls.
+ERASED_CARRIER = 7001
 # Calendar rule: weekends (ISO days 6 and 7) from 22:00 to 02:00 the next morning.
 WINDOW_KIND = "WEEK"
 WINDOW_DAYS = [6, 7]

@@ -12,6 +12,7 @@ from slicekeeper.operators import SLICE_KEY
 from slicekeeper.operators import purge as pur
 from slicekeeper.operators import restore as rst
 from slicekeeper.operators import reports as rep
+from slicekeeper.plans import erasing
 from slicekeeper.plans import importing as imp
 from slicekeeper.plans import restore as job
 from slicekeeper.plans import returning as ret
@@ -179,3 +180,11 @@ def full_call_history(spark: SparkSession, folder: str) -> DataFrame:
     """All call records, live and archived, as one table, without restoring anything."""
     t = _tables(spark, folder)
     return ret.call_history(t.call_records, t.manifest, t.archive_contents)
+
+
+def erase_carrier(spark: SparkSession, folder: str, carrier_id: int = D.ERASED_CARRIER) -> DataFrame:
+    """Erase one carrier's call records from live tables and archive files, and report what each table lost."""
+    t = _tables(spark, folder)
+    work = session.new_work_dir(spark, "erase_carrier")
+    return erasing.erase_carrier(spark, t.call_records, t.archive_contents, t.manifest, carrier_id, D.LEGACY_ROOT, work,
+                                 dt.datetime.now(dt.timezone.utc)).report
