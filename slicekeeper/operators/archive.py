@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,27 @@ from slicekeeper.functions.paths import legacy_path
 from slicekeeper.operators import SLICE_KEY
 
 SLICE_ROWS = "_slice_rows"
+ROWS_PER_WRITE_TASK = 2_000_000
+
+
+def write_tasks(spark: SparkSession, rows: int | None) -> int:
+    """Tasks for writing ``rows`` rows: the shuffle default, or more when there are many rows."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-int(rows or 0) // ROWS_PER_WRITE_TASK))
+
+
+def runs_of_equal_keys(batch: pa.RecordBatch, keys: list[str]) -> list[tuple[tuple, int, int]]:
+    """Each run of rows with equal, non-null ``keys`` as (key values, first row, number of rows)."""
+    if not batch.num_rows:
+        return []
+    changes = pa.array([False] * (batch.num_rows - 1), pa.bool_())
+    for name in keys:
+        column = batch.column(name)
+        changes = pc.or_(changes, pc.not_equal(column[1:], column[:-1]))
+    starts = [0, *(i + 1 for i in pc.indices_nonzero(changes).to_pylist())]
+    values = zip(*(batch.column(name).take(pa.array(starts)).to_pylist() for name in keys), strict=True)
+    ends = [*starts[1:], batch.num_rows]
+    return [(key, start, end - start) for key, start, end in zip(values, starts, ends, strict=True)]
 
 
 def archive_schema(rows: DataFrame) -> T.StructType:
@@ -77,13 +100,12 @@ def _slice_file_writer(folder: str, payload: list[str]):
     def run(batches):
         import uuid
 
-        import pyarrow as pa
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(folder)
         base = base.rstrip("/")
-        state = {"key": None, "writer": None, "stream": None, "tmp": None, "final": None, "rows": 0}
+        state = {"key": None, "writer": None, "stream": None, "tmp": None, "final": None}
         done = []
 
         def close():
@@ -102,23 +124,18 @@ def _slice_file_writer(folder: str, payload: list[str]):
             slice_dir = (f"{base}/schema_name={escape(s_name)}"
                          f"/table_name={escape(t_name)}/content_date={day.isoformat()}")
             filesystem.create_dir(slice_dir, recursive=True)
-            state.update(key=key, rows=0, final=f"{slice_dir}/part-{bucket:05d}.parquet",
+            state.update(key=key, final=f"{slice_dir}/part-{bucket:05d}.parquet",
                          tmp=f"{slice_dir}/.part-{bucket:05d}.{uuid.uuid4().hex}.tmp")
             state["stream"] = filesystem.open_output_stream(state["tmp"])
             state["writer"] = pq.ParquetWriter(state["stream"], schema, compression="snappy")
 
         for batch in batches:
-            keys = list(zip(*(batch.column(c).to_pylist() for c in key_cols)))
             data = batch.select(payload)
-            start = 0
-            for i in range(1, len(keys) + 1):
-                if i == len(keys) or keys[i] != keys[start]:
-                    if keys[start] != state["key"] or state["writer"] is None:
-                        close()
-                        open_for(keys[start], data.schema)
-                    state["writer"].write_batch(data.slice(start, i - start))
-                    state["rows"] += i - start
-                    start = i
+            for key, start, length in runs_of_equal_keys(batch, key_cols):
+                if key != state["key"] or state["writer"] is None:
+                    close()
+                    open_for(key, data.schema)
+                state["writer"].write_batch(data.slice(start, length))
         close()
         if done:
             cols = list(zip(*done))
@@ -254,9 +271,9 @@ def slice_row_counts(archived: DataFrame, run_id: str | None = None) -> DataFram
     return archived.groupBy(*SLICE_KEY).agg(F.count(F.lit(1)).alias("actual_rows"))
 
 
-def export_slices(spark: SparkSession, rows: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Write every slice of ``rows`` under ``root`` and return the rows read back per slice."""
-    back = stored_slice_counts(write_slices(rows, root, run_id))
+def export_slices(spark: SparkSession, rows: DataFrame, root: str, run_id: str, tasks: int | None = None) -> DataFrame:
+    """Write every slice of ``rows`` under ``root`` with ``tasks`` tasks and return the rows read back per slice."""
+    back = stored_slice_counts(write_slices(rows, root, run_id, num_partitions=tasks))
     return back.select(*SLICE_KEY, F.col("actual_rows").cast("bigint").alias("rows_written"))
 
 

@@ -17,11 +17,13 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicekeeper.operators import SLICE_KEY
+from slicekeeper.operators.archive import runs_of_equal_keys, write_tasks
 from slicekeeper.session import new_work_dir
 from slicekeeper.sources.archive_files import DELIMITER, NULL_MARKER
 
@@ -71,9 +73,8 @@ WRITTEN_SCHEMA = T.StructType([
 
 def _member_writer(root: str, header: str):
     """Write each (slice, member) as one gzip member; a slice of one member goes straight to its file."""
-    names = WRITTEN_SCHEMA.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
@@ -89,27 +90,32 @@ def _member_writer(root: str, header: str):
                 done.append((*state["key"], state["n"]))
             state["gz"] = None
 
-        for pdf in batches:
-            cols = zip(pdf["schema_name"], pdf["table_name"], pdf["content_date"], pdf["_member"], pdf["_members"], pdf["line"])
-            for s, t, d, member, members, line in cols:
-                key = (s, t, d, int(member), int(members))
+        def open_for(key):
+            schema_name, table_name, day, member, members = key
+            folder = f"{base}/{schema_name}/{day.strftime('%Y%m%d')}"
+            filesystem.create_dir(folder, recursive=True)
+            final = f"{folder}/{table_name}.backup.gz"
+            if members > 1:
+                final = f"{folder}/.{table_name}.backup.gz.member-{member:06d}"
+            state.update(key=key, n=0, final=final, tmp=f"{final}.writing-{uuid.uuid4().hex}")
+            state["stream"] = filesystem.open_output_stream(state["tmp"])
+            state["gz"] = gzip.GzipFile(fileobj=state["stream"], mode="wb")
+            if members == 1:
+                state["gz"].write((header + "\n").encode("utf-8"))
+
+        for batch in batches:
+            for key, start, length in runs_of_equal_keys(batch, [*SLICE_KEY, "_member", "_members"]):
                 if key != state["key"]:
                     close()
-                    folder = f"{base}/{s}/{d.strftime('%Y%m%d')}"
-                    filesystem.create_dir(folder, recursive=True)
-                    final = f"{folder}/{t}.backup.gz"
-                    if members > 1:
-                        final = f"{folder}/.{t}.backup.gz.member-{int(member):06d}"
-                    state.update(key=key, n=0, final=final, tmp=f"{final}.writing-{uuid.uuid4().hex}")
-                    state["stream"] = filesystem.open_output_stream(state["tmp"])
-                    state["gz"] = gzip.GzipFile(fileobj=state["stream"], mode="wb")
-                    if members == 1:
-                        state["gz"].write((header + "\n").encode("utf-8"))
-                state["gz"].write((line + "\n").encode("utf-8"))
-                state["n"] += 1
+                    open_for(key)
+                lines = batch.column("line").slice(start, length).to_pylist()
+                state["gz"].write(("\n".join(lines) + "\n").encode("utf-8"))
+                state["n"] += length
         close()
         if done:
-            yield pd.DataFrame(done, columns=names)
+            kinds = [pa.string(), pa.string(), pa.date32(), pa.int64(), pa.int64(), pa.int64()]
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*done, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names=WRITTEN_SCHEMA.fieldNames())
 
     return run
 
@@ -179,17 +185,19 @@ def export_legacy_csv(spark: SparkSession, rows: DataFrame, root: str, columns:
     if columns is None:
         columns = [c for c in rows.columns if c not in SLICE_KEY]
     flagged = rows.withColumn("_null_text", holds_null_literal(rows, columns))
-    per_slice = flagged.groupBy(*SLICE_KEY).agg(F.bool_or("_null_text").alias("refused"), F.count(F.lit(1)).alias("_rows"))
+    log_dir = work_dir or new_work_dir(spark, "legacy_export")
+    flagged.groupBy(*SLICE_KEY).agg(F.bool_or("_null_text").alias("refused"), F.count(F.lit(1)).alias("_rows")) \
+        .write.mode("overwrite").parquet(f"{log_dir}/slices")
+    per_slice = spark.read.parquet(f"{log_dir}/slices")
     members = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_member))).cast("bigint")
     ok = flagged.join(per_slice.filter(~F.col("refused")).select(*SLICE_KEY, members.alias("_members")), SLICE_KEY)
     lines = ok.select(*SLICE_KEY, "_members", csv_line(ok, columns).alias("line")).withColumn(
         "_member", F.pmod(F.xxhash64("line"), F.col("_members")))
     header = DELIMITER.join(columns)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = lines.repartition(n, *SLICE_KEY, "_member").sortWithinPartitions(*SLICE_KEY, "_member").mapInPandas(
+    n = write_tasks(spark, per_slice.agg(F.sum("_rows")).first()[0])
+    written = lines.repartition(n, *SLICE_KEY, "_member").sortWithinPartitions(*SLICE_KEY, "_member").mapInArrow(
         _member_writer(root, header), WRITTEN_SCHEMA
     )
-    log_dir = work_dir or new_work_dir(spark, "legacy_export")
     written.write.mode("overwrite").parquet(f"{log_dir}/members")
     log = spark.read.parquet(f"{log_dir}/members")
     split = log.filter(F.col("members") > 1)

@@ -27,18 +27,20 @@ def _scope(spark, folder, as_of=D.AS_OF) -> RetentionScope:
     return RetentionScope(spark, Tables(spark, folder), as_of)
 
 
-def _due_call_rows(s: RetentionScope, with_slice_rows: bool = False) -> DataFrame:
-    slices = s.unheld.filter(F.col("source") == "call_records").withColumnRenamed("rows", arc.SLICE_ROWS)
-    extra = ["policy_id", arc.SLICE_ROWS] if with_slice_rows else ["policy_id"]
-    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=extra, before=s.row_bound)
+def _due_call_rows(s: RetentionScope) -> DataFrame:
+    slices = s.unheld.filter(F.col("source") == "call_records")
+    return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=["policy_id"], before=s.row_bound)
 
 
 def export_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Write every due call-record slice to its own archive partition; rows read back per slice."""
     s = _scope(spark, folder)
     work = session.new_work_dir(spark, "export_slices")
-    rows = _due_call_rows(s, with_slice_rows=True).drop("policy_id")
-    return materialize(spark, arc.export_slices(spark, rows, f"{work}/archive", D.RUN_ID), f"{work}/result")
+    slices = materialize(spark, s.unheld.filter("source = 'call_records'"), f"{work}/slices")
+    rows = sel.rows_of_slices(s.payload["call_records"], slices.withColumnRenamed("rows", arc.SLICE_ROWS), s.date_cols,
+                              extra=[arc.SLICE_ROWS], before=s.row_bound)
+    tasks = arc.write_tasks(spark, slices.agg(F.sum("rows")).first()[0])
+    return materialize(spark, arc.export_slices(spark, rows, f"{work}/archive", D.RUN_ID, tasks), f"{work}/result")
 
 
 def export_slices_csv(spark: SparkSession, folder: str) -> DataFrame:

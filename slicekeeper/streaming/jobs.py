@@ -138,10 +138,13 @@ def archive_stream(spark: SparkSession, source: str, schema: T.StructType, work:
         for p in parts[1:]:
             due = due.unionByName(p)
         due = due.join(held, SLICE_KEY, "left_anti")
-        rows = due.select(*schema.fieldNames(), "content_date")
-        counts = arc.stored_slice_counts(arc.write_slices(rows, archive_root, f"batch-{batch_id}"))
-        pol = due.select(*SLICE_KEY, "policy_id").distinct()
-        counts.join(pol, SLICE_KEY).write.mode("overwrite").parquet(f"{counts_log.rstrip('/')}/batch_id={batch_id}")
+        # Reads only the key and date columns; a slice holding much of the batch is then split over tasks.
+        sizes = due.groupBy(*SLICE_KEY).agg(F.count("*").alias(arc.SLICE_ROWS))
+        sizes = materialize(spark, sizes, f"{pinned}/sizes/batch_id={batch_id}")
+        rows = due.select(*schema.fieldNames(), "content_date").join(sizes, SLICE_KEY)
+        tasks = arc.write_tasks(spark, sizes.agg(F.sum(arc.SLICE_ROWS)).first()[0])
+        counts = arc.stored_slice_counts(arc.write_slices(rows, archive_root, f"batch-{batch_id}", num_partitions=tasks))
+        counts.join(work.select("schema_name", "table_name", "policy_id"), ["schema_name", "table_name"]).write.mode("overwrite").parquet(f"{counts_log.rstrip('/')}/batch_id={batch_id}")
         if manifest is not None:
             so_far = spark.read.parquet(counts_log).filter(F.col("batch_id") <= batch_id)
             new = streamed_slices(so_far, owners, archive_root, arc.schema_json(schema), run_ts)
