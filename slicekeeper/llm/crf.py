@@ -17,7 +17,7 @@ FEATURE_BITS = 18
 def word_features(word: bytes) -> list[int]:
     """Hashed feature numbers of one word: prefixes, suffixes, byte trigrams and the whole word."""
     mask = (1 << FEATURE_BITS) - 1
-    edged = b"^" + word[:64] + b"$"
+    edged = b"^" + word + b"$"
     found = [crc32(word, 7) & mask]
     for size in (2, 3, 4):
         found.append(crc32(edged[:size], 11) & mask)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slicekeeper.llm import crf
 from slicekeeper.llm.common import bucket, read_table, training_sample
-from slicekeeper.llm.words import letter_words
+from slicekeeper.llm.words import letter_pieces
 
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -28,7 +28,7 @@ def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if languages:
         number = {language: i for i, language in enumerate(languages)}
         weights, switching = crf.fit(
-            [letter_words(text) for text, _ in rows], [number[label] for _, label in rows], len(languages)
+            [letter_pieces(text) for text, _ in rows], [number[label] for _, label in rows], len(languages)
         )
         packed = io.BytesIO()
         np.savez_compressed(packed, weights=weights.astype(np.float16), switching=switching)
@@ -52,8 +52,8 @@ def fit_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 1000)
 def identify_languages(docs: DataFrame, model: tuple[list[str], bytes]) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_shares`` to every row of ``docs``, judging whole texts.
 
-    Each word gets a probability per language from its whole document; a document's share of a
-    language is the mean over its words, ``lang_pred`` the largest share and ``score`` that share.
+    Each word gets a probability per language from its whole document, as does each piece of a few
+    characters where a script has no spaces; a document's share of a language is the mean over them, ``lang_pred`` the largest share and ``score`` that share.
     A NULL text, one without letters, or a model without languages gives ``und``, score 0 and NULL
     shares. Equal shares go to the language that sorts first. Repeated rows are judged alike; no row
     is dropped. Columns named like the added ones are replaced.
@@ -74,7 +74,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], bytes]) -> DataF
             column = batch.column(text_at)
             texts = column.to_pylist() if languages else []
             asked = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
-            words = [letter_words(texts[i].encode()) for i in asked]
+            words = [letter_pieces(texts[i].encode()) for i in asked]
             lengths = np.fromiter(map(len, words), np.int64, len(words))
             if lengths.sum():
                 potentials = scorer.potentials([w for found in words for w in found])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slicekeeper.llm import crf
 from slicekeeper.llm.language_id import fit_languages, identify_languages, keep_known_languages
 from slicekeeper.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from slicekeeper.llm.words import letter_pieces, letter_words
 
 from .conftest import SYLLABLES, sentence
 
@@ -50,6 +51,29 @@ def test_words_of_a_text_that_switches_language(spark):
     assert found.lang_pred == "de" and np.allclose(found.lang_shares, [2 / 3, 0, 1 / 3], atol=0.08)
 
 
+def test_text_without_spaces_is_judged_to_its_end(spark):
+    """The texts are random characters, made up for the test."""
+    rng = random.Random(9)
+    alphabets = {"ja": "あいうえおかきくけこさしすせそ日本語", "th": "กขคงจฉชซญดตถทธน", "zh": "的一是不了在人有我他这中大来上"}
+    text = lambda lang, n: "".join(rng.choice(alphabets[lang]) for _ in range(n))
+    rows = [(i, text(lang, 200), lang) for i, lang in enumerate(list(alphabets) * 40)]
+    rows += [(1000 + i, sentence(rng, SYLLABLES["en"], 60), "en") for i in range(40)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    mixed = [
+        (1, text("zh", 30) + text("ja", 300)), (2, text("th", 30) + text("zh", 300)),
+        (3, sentence(rng, SYLLABLES["en"], 20) + " " + text("th", 300)), (4, "thoneran" * 40 + " " + text("ja", 3)),
+    ]
+    found = identify_languages(spark.createDataFrame(mixed, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "ja", 2: "zh", 3: "th", 4: "en"}
+
+
+def test_pieces_hold_every_letter(text_rows):
+    for _, text, _ in text_rows:
+        words, pieces = letter_words((text or "").encode()), letter_pieces((text or "").encode())
+        assert b"".join(pieces) == b"".join(words) and all(0 < len(p.decode()) <= 64 for p in pieces)
+    assert letter_pieces("Don't 漢字かなPython".encode()) == [b"don", b"t", "漢字か".encode(), "な".encode(), b"python"]
+
+
 def test_toxicity_of_unseen_documents(spark, docs, no_docs):
     """The insults are made up for the test."""
     rng = random.Random(6)
