@@ -2,14 +2,19 @@
 
 Trust flows along links from hosts with allowed pages (personalised PageRank); distrust flows against
 them from hosts with blocked pages, since linking to bad hosts speaks against a host. A subdomain and
-its parent domain count as linking to each other.
+its parent domain count as linking to each other, up to the domain that its owner registered.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,22 +64,54 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
-def host_links(pages: DataFrame) -> DataFrame:
+@cache
+def public_suffixes() -> frozenset[str]:
+    """Rules of the Public Suffix List kept beside this module, non-ASCII ones also as they stand in urls."""
+    lines = (files(__package__) / "public_suffix_list.dat").read_text("utf-8").splitlines()
+    rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    return frozenset(rules | {rule.encode("idna").decode() for rule in rules if not rule.isascii()})
+
+
+def parent_domains(host: str, suffixes: frozenset[str]) -> list[str]:
+    """The domains above ``host``, nearest first, down to the registrable one: a public suffix and one label.
+
+    ``suffixes`` follows the Public Suffix List: ``*.`` stands for any label, ``!`` marks an exception.
+    Where no rule fits, the last label is the suffix. Addresses, and names longer than the 253
+    characters that DNS allows, have no parents. A port stays with the name.
+    """
+    name = re.sub(r":\d*$", "", host)
+    if len(name) > 253 or re.fullmatch(r"[\d.]+|\[.*", name):
+        return []
+    labels, parts = name.split("."), host.split(".")
+    tails = [".".join(labels[i:]) for i in range(len(labels))]
+    shared = 1
+    for i, (tail, above) in enumerate(zip(tails, [*tails[1:], ""], strict=True)):
+        if f"!{tail}" in suffixes:
+            shared = len(labels) - i - 1
+            break
+        if tail in suffixes or f"*.{above}" in suffixes:
+            shared = len(labels) - i
+            break
+    return [".".join(parts[i:]) for i in range(1, len(parts) - shared)]
+
+
+def host_links(pages: DataFrame, suffixes: frozenset[str]) -> DataFrame:
     """``source``, ``target`` and ``weight`` between different hosts; ``pages`` has ``host`` and ``html``."""
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chains = [[host, *parent_domains(host, suffixes)] for host in batch["source"].to_pylist()]
+            steps = {step for chain in chains for step in zip(chain, chain[1:], strict=False)}
+            below, above = zip(*steps, strict=True) if steps else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(below, pa.string()), pa.array(above, pa.string())], names=["below", "above"])
+
     linked = pages.select(
         F.col("host").alias("source"),
         F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("target"),
     ).select("source", lower_ascii(F.col("target")).alias("target"))
     links = linked.where("source <> target and source <> ''").groupBy("source", "target").agg(F.count("*").cast("double").alias("weight"))
     hosts = links.select("source").unionByName(links.select(F.col("target").alias("source"))).unionByName(pages.select(F.col("host").alias("source")))
-    labels = F.split("source", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    chain = F.concat(F.array("source"), above)
-    steps = (
-        hosts.distinct().where(F.size(labels) > 2)
-        .select(F.explode(F.arrays_zip(chain.alias("below"), above.alias("above"))).alias("step"))
-        .where("step.above is not null").select("step.below", "step.above").distinct()
-    )
+    steps = hosts.distinct().mapInArrow(climb, "below string, above string").distinct()
     one = F.lit(1.0).alias("weight")
     return links.unionByName(steps.select(F.col("below").alias("source"), F.col("above").alias("target"), one)).unionByName(
         steps.select(F.col("above").alias("source"), F.col("below").alias("target"), one)
@@ -110,12 +147,15 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     return rank.groupBy("host").agg(score("trust"), score("distrust"))
 
 
-def judge_pages(pages: DataFrame, rules: list[Rule] = RULES, most_distrust: float = 0.5) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: list[Rule] = RULES, most_distrust: float = 0.5, suffixes: frozenset[str] | None = None
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every row of ``pages``.
 
     The longest rule that fits decides. Elsewhere a host is blocked when distrust makes up more than
     ``most_distrust`` of what reaches it; a host that neither flow reaches is allowed. A NULL url, or
-    one without ``://``, has an empty host and path and no rule.
+    one without ``://``, has an empty host and path and no rule. Hosts below one of the public
+    ``suffixes`` (``co.uk``, ``github.io``) are unrelated; by default these are ``public_suffixes()``.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     ruled = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
@@ -123,7 +163,8 @@ def judge_pages(pages: DataFrame, rules: list[Rule] = RULES, most_distrust: floa
     )
     count = lambda verdict: F.count_if(F.col("match.verdict") == verdict).alias({"allow": "trusted", "block": "blocked"}[verdict])
     seeds = ruled.groupBy("host").agg(count("allow"), count("block"))
-    flows = propagate(host_links(pages.select(host.alias("host"), "html")), seeds)
+    links = host_links(pages.select(host.alias("host"), "html"), public_suffixes() if suffixes is None else suffixes)
+    flows = propagate(links, seeds)
     doubt = F.col("distrust") / (F.col("trust") + F.col("distrust"))
     by_host = F.when(doubt > most_distrust, "block").otherwise("allow")
     return ruled.join(flows, "host", "left").select(

@@ -1,4 +1,4 @@
-from slicekeeper.llm.url_filter import RULES, judge_pages
+from slicekeeper.llm.url_filter import RULES, judge_pages, parent_domains, public_suffixes
 
 PAGES = [
     (1, "HTTP://News.Example.ORG/en/2", None),
@@ -34,5 +34,24 @@ def test_rules_and_links(spark):
     assert found[11] == ("bad.info", "/1", None, "block")  # it links to a blocked host
 
 
+def test_unrelated_sites_below_a_public_suffix(spark):
+    pages = [
+        (1, "http://www.bad.co.uk/", '<a href="http://spam.com/de/1">'), (2, "http://clean.co.uk/", None),
+        (3, "http://shop.bad.co.uk/", None), (4, "http://spam.com/de/9", None),
+        (5, "http://bad.github.io/", '<a href="http://spam.com/de/1">'), (6, "http://clean.github.io/", None),
+    ]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    verdicts = {r.page_id: r.verdict for r in found}
+    assert verdicts == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block", 6: "allow"}
+
+
+def test_parent_domains():
+    above = lambda host: parent_domains(host, public_suffixes())
+    assert above("a.b.c.co.uk:80") == ["b.c.co.uk:80", "c.co.uk:80"] and above("a.b.unlisted") == ["b.unlisted"]
+    assert above("a.b.example.com") == ["b.example.com", "example.com"]
+    assert above("a.b.c.ck") == ["b.c.ck"] and above("a.www.ck") == ["www.ck"]
+    assert all(above(host) == [] for host in ("", "com", "co.uk", "x.co.uk", "10.0.0.1", "[::1]:80", "a." * 999))
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
