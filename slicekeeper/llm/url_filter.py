@@ -15,7 +15,7 @@ from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slicekeeper.llm.common import pinned, read_table
@@ -118,10 +118,11 @@ def host_links(pages: DataFrame, suffixes: frozenset[str]) -> DataFrame:
     )
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after ``rounds`` steps from ``seeds`` (``host``, ``trusted``, ``blocked``).
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` that flow from ``seeds`` (``host``, ``trusted``, ``blocked``).
 
-    Both flows run at once, distrust over the reversed links. Every step is written to the shared folder.
+    Both flows run at once, distrust over the reversed links, until four steps reach no further host and
+    change no host's rank by more than ``tolerance`` of it. Every fourth step is written to the shared folder.
     """
     both = links.withColumn("kind", F.lit("trust")).unionByName(
         links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight", F.lit("distrust").alias("kind"))
@@ -139,10 +140,19 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
         "host-seeds",
     )
     rank = start.withColumnRenamed("seed", "rank")
-    for _ in range(rounds):
-        moved = edges.join(rank, ["kind", "host"]).select("kind", F.col("target").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
-        kept = start.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
-        rank = pinned(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+    kept = start.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
+    unsettled = 1
+    while unsettled:
+        before = rank
+        for _ in range(4):
+            moved = edges.join(rank, ["kind", "host"]).select("kind", F.col("target").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
+            rank = moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        both = rank.withColumn("before", F.lit(0.0)).unionByName(before.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before")))
+        compared = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        seen = Observation()
+        moves = F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank") + 1e-300  # the least a double can settle
+        rank = pinned(compared.observe(seen, F.count_if(moves).alias("n")).drop("before"), "host-ranks")
+        unsettled = seen.get["n"]
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(score("trust"), score("distrust"))
 
@@ -165,8 +175,8 @@ def judge_pages(
     seeds = ruled.groupBy("host").agg(count("allow"), count("block"))
     links = host_links(pages.select(host.alias("host"), "html"), public_suffixes() if suffixes is None else suffixes)
     flows = propagate(links, seeds)
-    doubt = F.col("distrust") / (F.col("trust") + F.col("distrust"))
-    by_host = F.when(doubt > most_distrust, "block").otherwise("allow")
+    doubted = F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust"))
+    by_host = F.when(doubted, "block").otherwise("allow")
     return ruled.join(flows, "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", by_host).alias("verdict"), "trust", "distrust",

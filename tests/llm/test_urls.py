@@ -1,4 +1,6 @@
-from slicekeeper.llm.url_filter import RULES, judge_pages, parent_domains, public_suffixes
+import numpy as np
+
+from slicekeeper.llm.url_filter import RULES, judge_pages, parent_domains, propagate, public_suffixes
 
 PAGES = [
     (1, "HTTP://News.Example.ORG/en/2", None),
@@ -45,6 +47,29 @@ def test_unrelated_sites_below_a_public_suffix(spark):
     assert verdicts == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block", 6: "allow"}
 
 
+def test_distrust_reaches_the_start_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.info/", f'<a href="http://h{i + 1}.info/">') for i in range(14)]
+    pages += [(14, "http://h14.info/", '<a href="http://spam.com/">'), (15, "http://spam.com/de/1", None)]
+    found = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 16 and {r.verdict for r in found} == {"block"}
+
+
+def test_flows_equal_the_limit(spark):
+    rng = np.random.default_rng(2)
+    matrix = np.zeros((12, 12))
+    for a, b in rng.integers(0, 12, (40, 2)).tolist():
+        matrix[a, b] = a != b
+    matrix[np.arange(12), (np.arange(12) + 1) % 12] = 1
+    links = [(f"h{a}", f"h{b}", 1.0) for a, b in np.argwhere(matrix).tolist()]
+    links = spark.createDataFrame(links, "source string, target string, weight double")
+    found = propagate(links, spark.createDataFrame([("h0", 1, 0), ("h7", 0, 2)], "host string, trusted long, blocked long"))
+    for kind, seed, steps in (("trust", 0, matrix), ("distrust", 7, matrix.T)):
+        flow = np.eye(12) - 0.85 * (steps / steps.sum(axis=1, keepdims=True)).T
+        limit = np.linalg.solve(flow, 0.15 * np.eye(12)[seed])
+        ranks = {r.host: r[kind] for r in found.collect()}
+        assert np.allclose([ranks[f"h{i}"] for i in range(12)], limit, rtol=2e-3)
+
+
 def test_parent_domains():
     above = lambda host: parent_domains(host, public_suffixes())
     assert above("a.b.c.co.uk:80") == ["b.c.co.uk:80", "c.co.uk:80"] and above("a.b.unlisted") == ["b.unlisted"]
