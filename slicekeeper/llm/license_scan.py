@@ -38,9 +38,43 @@ TEMPLATES = [
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute this software"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
-    Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
+    # Notices, titles and key clauses.
+    Template("mit", "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies", "modify merge publish distribute sublicense"),
+    Template("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    *[
+        Template(f"gpl-{n}.0", wording, wording)
+        for n in (2, 3)
+        for wording in (
+            f"gnu general public license as published by the free software foundation either version {n}",
+            f"gnu general public license as published by the free software foundation version {n}",
+            f"gnu general public license version {n}",
+        )
+    ],
+    Template("bsd", "redistributions of source code must retain the above copyright notice this list of conditions", "source code must retain the above copyright notice"),
+    Template("isc", "permission to use copy modify and distribute this software for any purpose", "distribute this software for any purpose"),
+    Template("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable"),
+    Template("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software", "must not be misrepresented"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template("cc0-1.0", "waived all copyright and related or neighboring rights", "waived all copyright and related or neighboring rights"),
+    # Names that stand for one licence wherever they occur in full.
+    *[
+        Template(label, name, name)
+        for label, name in [
+            ("lgpl", "gnu lesser general public license"), ("lgpl", "gnu library general public license"),
+            ("agpl-3.0", "gnu affero general public license"), ("epl", "eclipse public license"),
+            ("mpl-2.0", "mozilla public license version 2 0"), ("cc0-1.0", "cc0 1 0"),
+            ("cc0-1.0", "creativecommons org publicdomain zero 1 0"),
+        ]
+    ],
+    *[
+        Template(f"cc-{short.replace(' ', '-')}-4.0", name, name)
+        for short, full in [
+            ("by", "creative commons attribution"), ("by sa", "attribution sharealike"), ("by nd", "attribution noderivatives"),
+            ("by nc", "attribution noncommercial"), ("by nc sa", "attribution noncommercial sharealike"),
+            ("by nc nd", "attribution noncommercial noderivatives"),
+        ]
+        for name in (f"cc {short} 4 0", f"{full} 4 0", f"creativecommons org licenses {short} 4 0")
+    ],
 ]
 
 
@@ -55,7 +89,8 @@ class TemplateIndex:
         for template in templates:
             words, key = template.wording.split(), template.key_phrase.split()
             start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-            self.texts.append((template.label, self._ids(template.wording), slice(start, start + len(key))))
+            needed = frozenset(self._ids(template.key_phrase).tolist())
+            self.texts.append((template.label, self._ids(template.wording), slice(start, start + len(key)), needed))
         self.rarity = np.array([0.0, *(idf.get(w, 0.0) for w in known)])
         self.least_share = least_share
 
@@ -84,7 +119,10 @@ class TemplateIndex:
                     places.append(starts)
                     base_labels.add(label)
                     score = 1.0
-            for label, wording, key in self.texts:
+            present = set(ids[at].tolist())
+            for label, wording, key, needed in self.texts:
+                if not needed <= present:
+                    continue
                 _, agree = self._alignments(ids, at, wording, key)
                 share = agree.mean(axis=1)[agree[:, key].all(axis=1)].max(initial=0.0)
                 if share >= self.least_share:

@@ -34,3 +34,23 @@ def test_base_phrases_match_plain_search(spark, text_rows, no_docs):
         assert 0 <= r.score <= 1
     assert [found[i].labels for i in range(4)] == ["apache,apache-2.0", "mit", "gpl,gpl-3.0", "cc-by-nc-4.0"]
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_standard_notices(spark):
+    gpl = "the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or"
+    notices = {
+        gpl.format("", 3): "gpl,gpl-3.0", gpl.format("", 2): "gpl,gpl-2.0",
+        gpl.format("Affero ", 3): "agpl-3.0,gpl", gpl.format("Lesser ", 3): "gpl,lgpl",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl,gpl-3.0",
+        "Apache License\nVersion 2.0, January 2004": "apache,apache-2.0",
+        "License: CC BY 4.0": "cc-by-4.0", "CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "https://creativecommons.org/licenses/by/4.0/": "cc-by-4.0", "CC0 1.0 Universal": "cc0-1.0",
+        "made available under the terms of the Eclipse Public License 2.0": "epl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "In no event will the authors be held liable for any damages\narising from the use of this software.": "zlib",
+        "the authors of this software released a general public notice": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
