@@ -58,10 +58,10 @@ def tokenised_pieces(docs: DataFrame, capacity: int = 1024, tokenizer: str = "by
 def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Where the pieces of each length go, as (length, first rank, past last rank, first sequence, offset).
 
-    Pieces of one length are interchangeable, so each step moves a whole class: the longest unplaced
-    pieces go to the smallest gap that holds them, the piece of rank k to the k-th sequence with that
-    gap, and those sequences' gaps shrink. New sequences open only when no gap fits. The plan grows
-    with ``capacity``, not with the number of pieces.
+    Pieces of one length are interchangeable, so each step moves many at once: the longest unplaced
+    pieces go to the smallest gap that holds them and fill sequence after sequence with that gap, the
+    last one perhaps in part. New sequences open only when no gap fits. The gaps left are those of best
+    fit piece by piece. The plan grows with ``capacity``, not with the number of pieces.
     """
     gaps: list[list[tuple[int, int]]] = [[] for _ in range(capacity)]
     plan, opened = [], 0
@@ -69,18 +69,21 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         rank, total = 0, counts[length]
         while rank < total:
             gap = next((g for g in range(length, capacity) if gaps[g]), capacity)
+            each = min(gap // length, total - rank)
+            used = (total - rank) // each
             if gap == capacity:
-                first, free = opened, -(-(total - rank) // (capacity // length))
-                opened += free
+                first = opened
+                opened += used
             else:
                 first, free = gaps[gap].pop()
-            used = min(free, total - rank)
-            if used < free:
-                gaps[gap].append((first + used, free - used))
-            if gap > length:
-                gaps[gap - length].append((first, used))
-            plan.append((length, rank, rank + used, first, capacity - gap))
-            rank += used
+                used = min(free, used)
+                if used < free:
+                    gaps[gap].append((first + used, free - used))
+            for place in range(each):
+                plan.append((length, rank, rank + used, first, capacity - gap + place * length))
+                rank += used
+            if gap > each * length:
+                gaps[gap - each * length].append((first, used))
     return plan
 
 

@@ -104,3 +104,8 @@ def test_plan_needs_no_more_sequences_than_one_by_one_best_fit(seed):
     plan = best_fit_plan(Counter(lengths), 64)
     assert sum(b - a for _, a, b, _, _ in plan) == len(lengths)
     assert max(first + b - a for _, a, b, first, _ in plan) <= len(gaps)
+
+
+def test_plan_fills_new_sequences_first():
+    plan = best_fit_plan({341: 4, 227: 3}, 1024)
+    assert max(first + b - a for _, a, b, first, _ in plan) == 2
