@@ -62,7 +62,8 @@ class ByteEncoder:
     """Token ids of whole texts under a byte-level vocabulary, as little-endian 32-bit numbers.
 
     Latin text goes through ``tiktoken``, which gives the same ids several times faster. Text with
-    other characters, whose classes may differ between Unicode versions, goes through ``tokenizers``.
+    other characters, whose classes may differ between Unicode versions, goes through ``tokenizers``, and
+    so does text that ``tokenizers`` alone can split, such as a million spaces in a row.
     """
 
     _OTHER = re.compile("[^\t-\r -~\xa0-\u024f\u2013-\u2026]")
@@ -83,9 +84,13 @@ class ByteEncoder:
         self.fast = tiktoken.Encoding("bytes", pat_str=self._SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        if self._OTHER.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        if not self._OTHER.search(text):
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError as failure:
+                if "Regex error" not in str(failure):
+                    raise
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class WordEncoder:

@@ -33,6 +33,16 @@ def pinned(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no column of that name in any case."""
+    taken, free = {name.lower() for name in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def bucket(column: Column, buckets: int) -> Column:
     """The CRC-32 of the value written as text, modulo ``buckets``; NULL for a NULL value."""
     return F.crc32(column.cast("string")) % buckets

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slicekeeper.llm.common import pinned, read_table
+from slicekeeper.llm.common import free_names, pinned, read_table
 
 WHITE_SPACE = " \t\n\u000b\f\r"
 
@@ -84,21 +84,26 @@ def _choose(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one for each group of copies, with all their columns."""
+    """The documents that stay, one for each group of copies, with all their columns.
+
+    NULL and empty texts are copies of each other. See ``find_copies`` for ties.
+    """
     stays = find_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"))
     return keep_rows(docs, stays)
 
 
 def keep_rows(docs: DataFrame, stays: DataFrame) -> DataFrame:
     """One row of ``docs`` for each id and text hash in ``stays`` (``_id``, ``_mark``); NULL ids match."""
-    marked = docs.withColumn("_text_mark", F.xxhash64("text"))
-    match = marked["doc_id"].eqNullSafe(stays["_id"]) & (marked["_text_mark"] == stays["_mark"])
-    once = Window.partitionBy("doc_id", "_text_mark").orderBy("_text_mark")
+    mark, copy, wanted_id, wanted_mark = free_names(docs, "_text_mark", "_copy", "_id", "_mark")
+    stays = stays.withColumnsRenamed({"_id": wanted_id, "_mark": wanted_mark})
+    match = F.col("doc_id").eqNullSafe(F.col(wanted_id)) & (F.col(mark) == F.col(wanted_mark))
+    once = Window.partitionBy("doc_id", mark).orderBy(mark)
     return (
-        marked.join(stays, match, "left_semi")
-        .withColumn("_copy", F.row_number().over(once))
-        .where("_copy = 1")
-        .drop("_copy", "_text_mark")
+        docs.withColumn(mark, F.xxhash64("text"))
+        .join(stays, match, "left_semi")
+        .withColumn(copy, F.row_number().over(once))
+        .where(F.col(copy) == 1)
+        .drop(copy, mark)
     )
 
 

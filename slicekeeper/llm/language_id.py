@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicekeeper.llm import crf
-from slicekeeper.llm.common import bucket, read_table, training_sample
+from slicekeeper.llm.common import bucket, free_names, read_table, training_sample
 from slicekeeper.llm.words import letter_pieces
 
 UNDETERMINED = "und"
@@ -20,6 +20,13 @@ _LETTER = regex.compile(r"\p{L}")
 _MODEL = "languages array<string>, weights binary"
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Pieces of the batches, since words and their scores take many times the memory of the text."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task learns the field from the whole (bounded) sample."""
     rows = [r for b in batches for r in zip(b["text"].to_pylist(), b["label"].to_pylist(), strict=True)]
@@ -49,8 +56,11 @@ def fit_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 1000)
     return (model[0]["languages"], bytes(model[0]["weights"])) if model else ([], b"")
 
 
-def identify_languages(docs: DataFrame, model: tuple[list[str], bytes]) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``lang_shares`` to every row of ``docs``, judging whole texts.
+JUDGED = ("lang_pred", "score", "lang_shares")
+
+
+def identify_languages(docs: DataFrame, model: tuple[list[str], bytes], names: Sequence[str] = JUDGED) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``lang_shares`` (or ``names``) to every row of ``docs``, judging whole texts.
 
     Each word gets a probability per language from its whole document, as does each piece of a few
     characters where a script has no spaces; a document's share of a language is the mean over them, ``lang_pred`` the largest share and ``score`` that share.
@@ -59,9 +69,9 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], bytes]) -> DataF
     is dropped. Columns named like the added ones are replaced.
     """
     languages, packed = model
-    kept = [name for name in docs.columns if name not in ("lang_pred", "score", "lang_shares")]
+    kept = [name for name in docs.columns if name not in names]
     schema = docs.select(kept).schema
-    out = ", ".join(["lang_pred string", "score double", "lang_shares array<double>"])
+    out = ", ".join(f"`{name}` {kind}" for name, kind in zip(names, ("string", "double", "array<double>"), strict=True))
     body = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,23 +79,23 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], bytes]) -> DataF
             stored = np.load(io.BytesIO(packed))
             scorer = crf.WordScorer(stored["weights"].astype(np.float32))
             switching = np.exp(stored["switching"]).astype(np.float32)
-        for batch in batches:
-            names, scores, shares = [UNDETERMINED] * len(batch), [0.0] * len(batch), [None] * len(batch)
+        for batch in _small_batches(batches):
+            found, scores, shares = [UNDETERMINED] * len(batch), [0.0] * len(batch), [None] * len(batch)
             column = batch.column(text_at)
             texts = column.to_pylist() if languages else []
             asked = [i for i, text in enumerate(texts) if text and _LETTER.search(text)]
             words = [letter_pieces(texts[i].encode()) for i in asked]
             lengths = np.fromiter(map(len, words), np.int64, len(words))
             if lengths.sum():
-                potentials = scorer.potentials([w for found in words for w in found])
+                potentials = scorer.potentials([word for text_words in words for word in text_words])
                 posterior = crf.forward_backward(potentials, lengths, switching)
                 means = np.add.reduceat(posterior, np.cumsum(lengths) - lengths, axis=0) / lengths[:, None]
                 for i, mean in zip(asked, means, strict=True):
                     best = int(mean.argmax())
-                    names[i], scores[i], shares[i] = languages[best], min(1.0, float(mean[best])), mean.tolist()
+                    found[i], scores[i], shares[i] = languages[best], min(1.0, float(mean[best])), mean.tolist()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64()))],
-                names=[*batch.schema.names, "lang_pred", "score", "lang_shares"],
+                [*batch.columns, pa.array(found), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64()))],
+                names=[*batch.schema.names, *names],
             )
 
     text_at = kept.index("text")
@@ -103,8 +113,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """Drop documents without letters and those where no language reaches ``least_score`` of the words."""
+    """Drop documents without letters and those where no language reaches ``least_score`` of the words.
+
+    NULL and empty texts have no letters. Repeated rows stay or go together, and all columns stay as they
+    are. Where no document names its language there is nothing to judge by, and all stay.
+    """
     model = fit_languages(docs, F.lit(True))
-    judged = identify_languages(docs, model)
-    known = F.col("lang_pred") != UNDETERMINED
-    return judged.where(known & (F.col("score") >= least_score)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    if not model[0]:
+        return docs
+    names = free_names(docs, *JUDGED)
+    judged = identify_languages(docs, model, names)
+    known = F.col(names[0]) != UNDETERMINED
+    return judged.where(known & (F.col(names[1]) >= least_score)).select(*[F.col(f"`{c}`") for c in docs.columns])

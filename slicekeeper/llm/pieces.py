@@ -202,10 +202,10 @@ class PieceEncoder:
         normal, source = self.normaliser.normalise(text)
         parts = list(self._parts(normal))
         ids = np.concatenate([self.splitter.encode_as_numpy(part) for part in parts]) if normal else np.empty(0, np.int32)
-        edges = np.append(0, np.cumsum(self.widths[ids]))
-        if edges[-1] != len(source) - 1:  # some tokens stand for text outside the vocabulary
-            pieces = [piece for part in parts for piece in self.splitter.encode_as_pieces(part)]
-            edges = np.append(0, np.cumsum([len(piece.encode()) for piece in pieces]))
+        widths = self.widths[ids]
+        if (ids == self.library.unk_id()).any():  # stands for text of any length outside the vocabulary
+            widths = [len(piece.encode()) for part in parts for piece in self.splitter.encode_as_pieces(part)]
+        edges = np.append(0, np.cumsum(widths)).astype(np.int64)
         return ids.astype(np.int32, copy=False), source[edges]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -175,6 +175,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every near-duplicate component, with all its columns."""
+    """One document of every near-duplicate component, with all its columns: the one with the smallest id.
+
+    NULL and empty texts, and others without words, are near-duplicates of each other. Of repeated rows one stays.
+    """
     stays = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"))
     return keep_rows(docs, stays.distinct())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -11,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from slicekeeper.llm.common import bucket, read_table, training_sample
-from slicekeeper.llm.words import letter_words
+from slicekeeper.llm.common import bucket, free_names, read_table, training_sample
+from slicekeeper.llm.words import letter_pieces
 
 FEATURES = 1 << 20
 
 
 def text_features(text: bytes) -> np.ndarray:
     """Hashed feature numbers of a text, repeats included: words, word pairs and pairs that skip a word."""
-    words = letter_words(text)
+    words = letter_pieces(text)
     hashes = np.fromiter(map(xxh64_intdigest, words, repeat(3)), np.uint64, len(words))
     pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
     skips = hashes[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[2:]
@@ -30,17 +31,18 @@ class FtrlProximal:
     """Online logistic regression with one learning rate per weight and an L1 penalty.
 
     A weight stays exactly zero until its summed gradients exceed ``l1``, so what is learned is a
-    short list of features.
+    short list of features. The intercept is free of that penalty.
     """
 
     def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 12.0, l2: float = 0.1):
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+        self.alpha, self.beta, self.l2 = alpha, beta, l2
+        self.l1 = np.append(np.full(FEATURES, l1), 0.0)
         self.z, self.n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
     def weights(self, at) -> np.ndarray:
-        z, n = self.z[at], self.n[at]
-        active = np.abs(z) > self.l1
-        return np.where(active, (np.sign(z) * self.l1 - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2), 0.0)
+        z, n, l1 = self.z[at], self.n[at], self.l1[at]
+        active = np.abs(z) > l1
+        return np.where(active, (np.sign(z) * l1 - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2), 0.0)
 
     def learn(self, features: np.ndarray, label: int) -> None:
         at = np.append(features, FEATURES)  # the last one is the intercept
@@ -81,13 +83,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sample_
     return {r["feature"]: r["weight"] for r in sample.coalesce(1).mapInArrow(_fit_task, "feature long, weight double").collect()}
 
 
-def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to every row of ``docs``, from its whole text.
+def score_toxicity(docs: DataFrame, weights: dict[int, float], name: str = "toxicity") -> DataFrame:
+    """Add ``toxicity`` (0 to 1), or ``name``, to every row of ``docs``, from its whole text.
 
     A feature counts once however often it occurs. A NULL or empty text, or one without words, gets
-    the share the intercept stands for. Repeated rows score alike; no row is dropped.
+    the share the intercept stands for. Without weights nothing is known to be toxic, and every score is 0.
+    Repeated rows score alike; no row is dropped. A column named like the added one is replaced.
     """
-    kept = [name for name in docs.columns if name != "toxicity"]
+    kept = [column for column in docs.columns if column != name]
     body = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.select(kept).schema.fields]
     text_at = kept.index("text")
 
@@ -102,10 +105,10 @@ def score_toxicity(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
                 if text:
                     found = text_features(text)
                     margins[i] += table[np.unique(found[table[found] != 0])].sum()
-            scores = 1 / (1 + np.exp(-np.clip(margins, -35, 35)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])
+            scores = 1 / (1 + np.exp(-np.clip(margins, -35, 35))) if weights else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, name])
 
-    return docs.select(*[F.col(f"`{name}`") for name in kept]).mapInArrow(judge, ", ".join([*body, "toxicity double"]))
+    return docs.select(*[F.col(f"`{column}`") for column in kept]).mapInArrow(judge, ", ".join([*body, f"`{name}` double"]))
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
@@ -120,7 +123,13 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Drop documents whose toxicity reaches ``threshold``."""
+    """Drop documents whose own words raise their toxicity to ``threshold``.
+
+    NULL and empty texts, and others without known words, stay however many labelled documents are toxic.
+    Repeated rows stay or go together, and all columns stay as they are. Without labels all documents stay.
+    """
     weights = fit_toxicity(docs, labels, F.lit(True))
-    clean = score_toxicity(docs, weights).where(F.col("toxicity") < threshold)
+    common = 1 / (1 + math.exp(-weights.get(FEATURES, 0.0)))
+    (score,) = free_names(docs, "toxicity")
+    clean = score_toxicity(docs, weights, score).where(F.col(score) < max(threshold, common + 1e-9))
     return clean.select(*[F.col(f"`{c}`") for c in docs.columns])

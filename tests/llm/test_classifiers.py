@@ -4,7 +4,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from slicekeeper.llm import crf
+from slicekeeper.llm.exact_dedup import drop_copies
 from slicekeeper.llm.language_id import fit_languages, identify_languages, keep_known_languages
+from slicekeeper.llm.simhash import drop_near_duplicates
 from slicekeeper.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from slicekeeper.llm.words import letter_pieces, letter_words
 
@@ -95,3 +97,34 @@ def test_toxicity_of_unseen_documents(spark, docs, no_docs):
     clean = drop_toxic(texts.drop("toxic"), marks)
     assert 960 <= clean.count() <= 1030 and clean.columns == ["doc_id", "text"]
     assert score_toxicity(no_docs, fit_toxicity(no_docs, marks, F.lit(True))).count() == 0
+
+
+def test_nothing_learned_drops_nothing(spark, docs, no_docs):
+    """Labels for two documents only still leave the others in place."""
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    few = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "doc_id long, toxic int")
+    assert {r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, none, F.lit(True))).collect()} == {0.0}
+    assert drop_toxic(docs, none).count() == docs.count()
+    assert drop_toxic(docs, few).count() > 0.9 * docs.count()
+    assert keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == docs.count()
+    assert drop_toxic(no_docs, none).count() == keep_known_languages(no_docs).count() == 0
+
+
+def test_columns_named_like_added_ones_keep_their_values(spark, docs):
+    names = ["score", "Lang_Pred", "lang_shares", "toxicity", "_toxicity", "_text_mark", "_copy", "_id", "_mark"]
+    table = docs.where("doc_id < 240 and doc_id not in (7, 8)").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    none = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    for kept in (keep_known_languages(table), drop_toxic(table, none, threshold=2), drop_copies(table), drop_near_duplicates(table)):
+        assert kept.columns == table.columns
+        rows = kept.collect()
+        assert len(rows) > 200 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
+def test_toxic_passages_without_spaces(spark):
+    """The texts are random characters, made up for the test; a fixed run of them stands for an insult."""
+    rng = random.Random(10)
+    text = lambda: "".join(rng.choice("的一是不了在人有我他这中大来上个国") for _ in range(rng.randint(30, 200)))
+    rows = [(i, text() + "坏蛋笨猪" * (i % 4 == 0) + text(), int(i % 4 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(table, fit_toxicity(table.drop("toxic"), table, F.col("doc_id") < 400)).where("doc_id >= 400").collect()
+    assert np.mean([(r.toxicity >= 0.3) == r.toxic for r in found]) > 0.9

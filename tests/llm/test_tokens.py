@@ -45,6 +45,13 @@ def test_long_texts_equal_plain_encoding(text_rows):
             assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", " \n"])
+def test_millions_of_white_space_characters(unit):
+    text = f"start{unit * 2_000_000}end"
+    for tokenizer, encode in ENCODERS:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_chunks_follow_content():
     passage = " ".join(f"word{i * i}" for i in range(2000))
     first, second = cut_chunks("one start " + passage), cut_chunks("quite another start " + passage)
