@@ -223,11 +223,6 @@ def supersede_log(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/_supersedes/run_id={run_id}"
 
 
-def run_report(root: str, run_id: str) -> str:
-    """Folder of the report a finished run leaves beside its archives."""
-    return f"{root.rstrip('/')}/_reports/run_id={run_id}"
-
-
 def live_runs(spark: SparkSession, root: str, slices: DataFrame) -> DataFrame:
     """``(slice key, run_id)`` of the run folders that hold each slice's archived rows now.
 
@@ -264,6 +259,28 @@ def read_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType)
     return spark.read.schema(T.StructType(fields)).parquet(run_folder(root, run_id)).withColumn("run_id", F.lit(run_id))
 
 
+def read_runs(spark: SparkSession, root: str, run_ids: list[str], columns_json: str, target: T.StructType) -> DataFrame:
+    """What several runs wrote in one column layout, in the columns and types of ``target``.
+
+    Columns go by name: those the layout lacks are NULL, those ``target`` lacks are dropped.  ``_unfit``
+    tells whether a value was lost because it does not fit its present type.  ``run_id`` and
+    ``content_date`` come along.
+    """
+    layout = {c["name"]: c["type"] for c in json.loads(columns_json)}
+    ddl = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in layout.items())
+    rows = spark.read.schema(f"{ddl}, run_id string, content_date date").option("basePath", root).parquet(
+        *[run_folder(root, run_id) for run_id in run_ids])
+    unfit, columns = F.lit(False), []
+    for field in target.fields:
+        kind = field.dataType.simpleString()
+        value = F.col(f"`{field.name}`") if field.name in layout else F.lit(None).cast(kind)
+        if layout.get(field.name, kind) != kind:
+            unfit = unfit | (value.isNotNull() & value.try_cast(kind).isNull())
+            value = value.try_cast(kind)
+        columns.append(value.alias(field.name))
+    return rows.select(*columns, "run_id", "content_date", unfit.alias("_unfit"))
+
+
 def slice_row_counts(archived: DataFrame, run_id: str | None = None) -> DataFrame:
     """Rows per slice as stored; with ``run_id``, only that run's folders (partition pruned)."""
     if run_id is not None:

@@ -3,11 +3,17 @@
 Each change (new slices, restore stamps, tombstones) produces a new manifest version in a new
 location; nothing is updated in place.  Key: ``(schema_name, table_name, content_date)``
 with table names stored without surrounding double quotes.
+
+A slice may be archived by several runs, and by another tool before them.  Its ``parts`` tell them
+apart: one entry per run with its own row count and its own archive, restore and delete times.  A part
+is *held* while it is neither restored nor deleted.  The slice's own columns follow from its parts, so
+returning what one run archived leaves the others restorable.  A manifest without ``parts`` comes from
+another tool: each of its slices is one part without a run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicekeeper.functions.dates import lit_ts, unquote
@@ -15,8 +21,12 @@ from slicekeeper.operators import SLICE_KEY
 
 MANIFEST_COLUMNS = [
     "policy_id", "schema_name", "table_name", "content_date", "whole_table", "path", "content_rows",
-    "archived_at", "restored_at", "deleted_at", "template", "schema_json", "run_ids",
+    "archived_at", "restored_at", "deleted_at", "template", "schema_json", "run_ids", "parts",
 ]
+PART_TYPES = {
+    "run_id": "string", "source": "string", "path": "string", "content_rows": "bigint", "archived_at": "timestamp",
+    "restored_at": "timestamp", "deleted_at": "timestamp", "schema_json": "string", "policy_id": "int",
+}
 
 
 def one_row_per_slice(manifest: DataFrame) -> DataFrame:
@@ -42,60 +52,119 @@ def normalize_manifest(manifest: DataFrame) -> DataFrame:
     return one_row_per_slice(m)
 
 
-def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Merge newly archived slices into the manifest (idempotent per ``run_id``).
+def _part(values: dict[str, Column]) -> Column:
+    return F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_TYPES.items()])
+
+
+def with_parts(manifest: DataFrame) -> DataFrame:
+    """One row per slice, each with its ``parts``."""
+    slices = one_row_per_slice(manifest)
+    if "parts" in slices.columns:
+        return slices
+    known = {name: F.col(name) for name in ("path", "content_rows", "archived_at", "deleted_at", "schema_json", "policy_id") if name in slices.columns}
+    known["restored_at"] = F.when(F.col("restored_at") >= F.col("archived_at"), F.col("restored_at"))
+    return slices.withColumn("parts", F.array(_part(known)))
+
+
+def is_held(part: Column) -> Column:
+    return part["restored_at"].isNull() & part["deleted_at"].isNull()
+
+
+def slice_parts(manifest: DataFrame) -> DataFrame:
+    """The manifest as a table of parts: one row per slice and run; ``run_id`` is NULL for another tool's archive."""
+    parts = with_parts(manifest).select(*SLICE_KEY, "whole_table", "template", F.explode("parts").alias("part"))
+    return parts.select(*SLICE_KEY, "whole_table", "template", "part.*", is_held(F.col("part")).alias("held"))
+
+
+def other_tools_slices(manifest: DataFrame) -> DataFrame:
+    """The manifest as if this library had archived nothing: counts, times and paths of the other tool's archives."""
+    if "parts" not in manifest.columns:
+        return manifest
+    names = [name for name in PART_TYPES if name not in ("run_id", "source", "policy_id") and name in manifest.columns]
+    other = F.filter("parts", lambda part: part["run_id"].isNull())[0]
+    return manifest.filter(F.exists("parts", lambda part: part["run_id"].isNull())).withColumn("_other", other).withColumns(
+        {name: F.col("_other")[name] for name in names}).drop("_other", "parts")
 
-    Slices written in several parts carry the parts' ids in a ``run_ids`` column instead.
 
-    New keys are inserted.  On a known key the count is replaced when the old slice is
-    currently restored or tombstoned and added to otherwise; archive time and template are
-    taken from the new row, the tombstone is cleared and ``run_id`` is appended.  A key that
-    already lists ``run_id`` was merged by this run before and keeps its count.  Keys without
-    a new row pass unchanged.
+def rows_in(parts: Column) -> Column:
+    """A slice's row count: what is held, else what was restored since it was last archived, else what was deleted."""
+    last = F.array_max(F.transform(parts, lambda part: part["archived_at"]))
+    total = lambda chosen: F.aggregate(chosen, F.lit(0).cast("bigint"), lambda sum_, part: sum_ + part["content_rows"])
+    held = F.filter(parts, is_held)
+    back = F.filter(parts, lambda part: part["deleted_at"].isNull() & (part["restored_at"] >= last))
+    gone = F.filter(parts, lambda part: part["deleted_at"].isNotNull())
+    return F.when(F.size(held) > 0, total(held)).when(F.size(back) > 0, total(back)).otherwise(total(gone))
+
+
+def upsert_manifest(manifest: DataFrame, new: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add newly archived parts to the manifest.
+
+    ``new`` has one row per slice, all archived by ``run_id``, or one per slice and run with a ``run_id``
+    column.  New slices are inserted.  A known slice gets a further part: its count becomes what all held
+    parts hold together, so rows that are live again or deleted no longer count; archive time and template
+    are taken from the new row, the tombstone is cleared and the run is appended to ``run_ids``.  A run the
+    slice already lists changes nothing.  Slices without a new row pass unchanged.
     """
-    if "run_ids" not in new.columns:
-        new = new.withColumn("run_ids", F.array(F.lit(run_id)))
-    old = one_row_per_slice(manifest)
-    o = old.select(*SLICE_KEY, *[F.col(c).alias("o_" + c) for c in old.columns if c not in SLICE_KEY])
-    n_cols = [c for c in new.columns if c not in SLICE_KEY]
-    n = new.select(*SLICE_KEY, *[F.col(c).alias("n_" + c) for c in n_cols], F.lit(True).alias("n_present"))
+    if "run_id" not in new.columns:
+        new = new.withColumn("run_id", F.lit(run_id))
+    carried = [c for c in ("policy_id", "whole_table", "path", "template", "schema_json") if c in new.columns]
+    part = _part({name: F.col(name) for name in PART_TYPES if name in new.columns and name not in ("restored_at", "deleted_at")})
+    n = new.groupBy(*SLICE_KEY).agg(
+        F.max_by(F.struct(*carried), "archived_at").alias("n"), F.max("archived_at").alias("n_archived_at"),
+        F.array_sort(F.collect_list(part)).alias("n_parts"))
+    old = with_parts(manifest)
+    o = old.select(*SLICE_KEY, F.struct(*[c for c in old.columns if c not in SLICE_KEY]).alias("o"))
     j = o.join(n, SLICE_KEY, "full_outer")
-    has_old = F.col("o_archived_at").isNotNull()
-    has_new = F.col("n_present").isNotNull()
-    merged = has_old & has_new
-    already = F.coalesce(F.arrays_overlap("o_run_ids", "n_run_ids"), F.lit(False))
-    replace = F.coalesce(F.col("o_restored_at") >= F.col("o_archived_at"), F.lit(False)) | F.col("o_deleted_at").isNotNull()
-
-    def pick(name: str, merged_value=None):
-        old_v, new_v = F.col("o_" + name), F.col("n_" + name) if "n_" + name in n.columns else F.lit(None)
-        mv = old_v if merged_value is None else merged_value
-        return F.when(merged, mv).when(has_new, new_v).otherwise(old_v).alias(name)
-
-    rows = F.when(already, F.col("o_content_rows")).when(replace, F.col("n_content_rows")).otherwise(
-        F.col("o_content_rows") + F.col("n_content_rows")
-    )
-    runs = F.when(already, F.col("o_run_ids")).otherwise(F.concat("o_run_ids", "n_run_ids"))
-    out = j.select(
-        pick("policy_id"),
-        *SLICE_KEY,
-        pick("whole_table"),
-        pick("path"),
-        pick("content_rows", rows),
-        pick("archived_at", F.col("n_archived_at")),
-        F.when(has_new & ~merged, F.lit(None).cast("timestamp")).otherwise(F.col("o_restored_at")).alias("restored_at"),
-        F.when(has_new, F.lit(None).cast("timestamp")).otherwise(F.col("o_deleted_at")).alias("deleted_at"),
-        pick("template", F.col("n_template")),
-        pick("schema_json"),
-        F.when(merged, runs).when(has_new, F.col("n_run_ids")).otherwise(F.col("o_run_ids")).alias("run_ids"),
+    known = F.coalesce(F.col("o.run_ids"), F.array().cast("array<string>"))
+    j = j.withColumn("_fresh", F.filter("n_parts", lambda p: ~F.array_contains(known, p["run_id"])))
+    j = j.withColumn("_parts", F.when(F.col("o").isNull(), F.col("n_parts")).when(
+        F.size("_fresh") > 0, F.concat("o.parts", "_fresh")).otherwise(F.col("o.parts")))
+    is_new, grown = F.col("o").isNull(), F.coalesce(F.size("_fresh") > 0, F.lit(False))
+
+    def old_or_new(name: str) -> Column:
+        return F.when(is_new, F.col("n")[name] if name in carried else F.lit(None)).otherwise(F.col("o")[name]).alias(name)
+
+    runs = F.transform("_fresh", lambda p: p["run_id"])
+    return j.select(
+        old_or_new("policy_id"), *SLICE_KEY, old_or_new("whole_table"), old_or_new("path"),
+        F.when(is_new | grown, rows_in(F.col("_parts"))).otherwise(F.col("o.content_rows")).alias("content_rows"),
+        F.when(is_new | grown, F.col("n_archived_at")).otherwise(F.col("o.archived_at")).alias("archived_at"),
+        F.col("o.restored_at").alias("restored_at"),
+        F.when(~grown, F.col("o.deleted_at")).alias("deleted_at"),
+        F.when(is_new | grown, F.col("n.template")).otherwise(F.col("o.template")).alias("template"),
+        old_or_new("schema_json"),
+        F.when(grown, F.concat(known, runs)).otherwise(F.col("o.run_ids")).alias("run_ids"),
+        F.col("_parts").alias("parts"),
     )
-    return out
 
 
 def stamp(manifest: DataFrame, keys: DataFrame, column: str, at) -> DataFrame:
-    """Set ``column`` (``restored_at`` or ``deleted_at``) to ``at`` on manifest rows whose key is in ``keys``."""
-    flagged = keys.select(*SLICE_KEY).distinct().withColumn("_hit", F.lit(True))
-    m = manifest.withColumn("table_name", unquote(F.col("table_name")))
-    j = m.join(flagged, SLICE_KEY, "left")
-    return j.withColumn(column, F.when(F.col("_hit"), lit_ts(at)).otherwise(F.col(column))).drop("_hit").select(
-        *[c for c in MANIFEST_COLUMNS if c in manifest.columns]
-    )
+    """Set ``column`` (``restored_at`` or ``deleted_at``) to ``at`` on the slices whose key is in ``keys``.
+
+    Restoring concerns the parts that are held, deleting those not yet deleted.  With a ``run_id`` in
+    ``keys`` (NULL for another tool's archive) only the parts of those runs are concerned.  A slice is
+    deleted once all its parts are.
+    """
+    manifest = manifest.withColumn("table_name", unquote(F.col("table_name")))
+    order = [c for c in MANIFEST_COLUMNS if c in manifest.columns]
+    if "parts" not in manifest.columns:
+        flagged = keys.select(*SLICE_KEY).distinct().withColumn("_hit", F.lit(True))
+        hit = F.when(F.col("_hit"), lit_ts(at)).otherwise(F.col(column))
+        return manifest.join(flagged, SLICE_KEY, "left").withColumn(column, hit).select(*order)
+    run = F.coalesce("run_id", F.lit("")) if "run_id" in keys.columns else F.lit(None).cast("string")
+    flagged = keys.select(*SLICE_KEY, run.alias("_run")).groupBy(*SLICE_KEY).agg(F.collect_set("_run").alias("_runs"))
+
+    def stamped(part: Column) -> Column:
+        named = F.array_contains("_runs", F.coalesce(part["run_id"], F.lit(""))) | (F.size("_runs") == 0)
+        concerned = is_held(part) if column == "restored_at" else part["deleted_at"].isNull()
+        return F.when(named & concerned, part.withField(column, lit_ts(at))).otherwise(part)
+
+    j = manifest.join(flagged, SLICE_KEY, "left").withColumn("_parts", F.transform("parts", stamped))
+    hit = F.col("_runs").isNotNull()
+    if column == "deleted_at":
+        hit = hit & F.forall("_parts", lambda part: part["deleted_at"].isNotNull())
+    return j.withColumns({
+        column: F.when(hit, lit_ts(at)).otherwise(F.col(column)),
+        "content_rows": F.when(F.col("_runs").isNotNull(), rows_in(F.col("_parts"))).otherwise(F.col("content_rows")),
+        "parts": F.when(F.col("_runs").isNotNull(), F.col("_parts")).otherwise(F.col("parts")),
+    }).select(*order)

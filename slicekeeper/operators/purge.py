@@ -1,7 +1,7 @@
 """Removing archived or expired-without-archive rows and retiring emptied tables.
 
-Plain Parquet tables cannot delete rows in place, so every purge returns the surviving rows
-and the jobs write them to a new location; the input is never modified.
+Plain Parquet tables cannot delete rows in place, so every purge writes the surviving rows to a new
+location; the input is never modified.  Only files that hold a row to remove are written anew.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from slicekeeper.operators import selection as sel
+from slicekeeper.sources import live_files as lf
 
 def purge_slices(source: DataFrame, slices: DataFrame, date_cols: list[str]) -> DataFrame:
     """Rows of ``source`` outside ``slices`` (which carry ``date_col``); all columns unchanged.
@@ -32,6 +33,17 @@ def purge_slices(source: DataFrame, slices: DataFrame, date_cols: list[str]) ->
     return out.select(*source.columns)
 
 
+def purge_files(source: DataFrame, slices: DataFrame, date_cols: list[str], before, folder: str) -> tuple[list[str], list[str]]:
+    """Write anew the files of ``source`` that hold rows of ``slices``: (files replaced, files written).
+
+    The search reads only the key and date columns of rows dated before ``before``, a day no slice reaches.
+    """
+    if slices.isEmpty():
+        return [], []
+    return lf.rewrite(source, lambda rows: sel.rows_of_slices(rows, slices, date_cols, before=before),
+                      lambda rows: purge_slices(rows, slices, date_cols), folder)
+
+
 def purge_before_cutoff(source: DataFrame, work: DataFrame, date_cols: list[str]) -> DataFrame:
     """Rows of ``source`` kept under delete-only record policies: drop rows dated before the cutoff.
 

@@ -11,6 +11,7 @@ from slicekeeper.operators import SLICE_KEY
 from slicekeeper.operators import purge as pur
 from slicekeeper.plans.common import materialize
 from slicekeeper.plans.scope import RetentionScope
+from slicekeeper.sources import live_files as lf
 from slicekeeper.sources.tables import Tables
 
 
@@ -44,7 +45,8 @@ def delete_only_run(spark: SparkSession, tables: Tables, as_of, out_dir: str, po
                 F.coalesce(F.col("_r"), F.lit(False)).alias("table_retired"))
     result = DeleteResult(report=materialize(spark, report, f"{out}/report"), retired=retired)
     for name, df in scope.payload.items():
-        result.live[name] = materialize(spark, pur.purge_slices(df, gone.filter(F.col("source") == name), scope.date_cols),
-                                        f"{out}/live/{name}")
+        df = lf.as_files(df, f"{out}/live/{name}")
+        result.live[name] = lf.exchange(df, *pur.purge_files(
+            df, gone.filter(F.col("source") == name), scope.date_cols, scope.row_bound, f"{out}/live/{name}"))
     result.inventory = materialize(spark, pur.drop_tables(scope.inventory, retired), f"{out}/table_inventory")
     return result

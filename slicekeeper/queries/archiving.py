@@ -67,7 +67,7 @@ def upsert_manifest(spark: SparkSession, folder: str) -> DataFrame:
     work = session.new_work_dir(spark, "upsert_manifest")
     new = _new_manifest_rows(s).withColumn("schema_json", F.lit(None).cast("string"))
     merged = materialize(spark, man.upsert_manifest(s.manifest, new, D.RUN_ID), f"{work}/manifest")
-    return merged.drop("schema_json")
+    return merged.drop("schema_json", "parts")
 
 
 def _archive(spark, folder, keep_source=False) -> job.ArchiveResult:

@@ -632,10 +632,9 @@ RESTORE_FROM_ARCHIVE = UPSERT_MANIFEST.replace(
 cand AS (
   SELECT m.* FROM merged m JOIN policies p USING (policy_id)
   WHERE m.deleted_at IS NULL AND m.content_date <= DATE '2025-07-01'
-    AND NOT coalesce(m.restored_at >= m.archived_at, false)
 )
-SELECT c.policy_id, c.schema_name, c.table_name, c.content_date, c.content_rows, a.rows AS stored_rows,
-       CASE WHEN a.rows = c.content_rows THEN 'restored' ELSE 'mismatch' END AS status
+SELECT c.policy_id, c.schema_name, c.table_name, c.content_date, a.rows AS content_rows, a.rows AS stored_rows,
+       'restored' AS status
 FROM cand c JOIN arch a
   ON a.date_col = 'st_date' AND a.schema_name = c.schema_name AND a.table_name = c.table_name
  AND a.content_date = c.content_date

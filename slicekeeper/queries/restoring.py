@@ -19,6 +19,7 @@ from slicekeeper.plans import returning as ret
 from slicekeeper.plans.common import materialize
 from slicekeeper.queries import defaults as D
 from slicekeeper.sources import archive_files as af
+from slicekeeper.sources.live_files import by_file
 from slicekeeper.sources.tables import Tables
 
 
@@ -54,7 +55,7 @@ def _restore(spark, folder, mode="strict") -> job.RestoreResult:
     t = _tables(spark, folder)
     work = session.new_work_dir(spark, "restore_run")
     return job.restore_run(spark, t.archive_contents, t.manifest, t.policies, t.template_columns, t.table_inventory,
-                           D.RESTORE_UPTO, work, D.RESTORE_TS, policy_id=None, mode=mode)
+                           D.RESTORE_UPTO, work, D.RESTORE_TS, policy_id=None, mode=mode, live=by_file(t.call_records))
 
 
 def restore_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +120,8 @@ def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the due call-record slices, then restore them from the fresh Parquet archive.
 
     Per slice: the manifest count, the rows stored in the archive and ``restored`` or
-    ``mismatch``.  A freshly archived slice must come back whole; slices whose manifest also
-    counts archives kept elsewhere (earlier runs of the old tool) are refused.
+    ``mismatch``.  A freshly archived slice must come back whole, also where another tool archived
+    other rows of it before.
     """
     from slicekeeper.plans import archive as archive_job
 
@@ -172,7 +173,7 @@ def restore_rates(spark: SparkSession, folder: str, upto=D.LAST_DAY, policy_id:
     """The rates after every sound archived rating slice up to a date came back."""
     t = _tables(spark, folder)
     work = session.new_work_dir(spark, "restore_rates")
-    return ret.restore_files(spark, t.rate_archive_contents, t.manifest, t.policies, t.table_inventory, t.rates, "rating",
+    return ret.restore_files(spark, t.rate_archive_contents, t.manifest, t.policies, t.table_inventory, by_file(t.rates), "rating",
                              upto, work, dt.datetime.now(dt.timezone.utc), policy_id).live["rating"]
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slicekeeper.sources.live_files import by_file
+
 # The payload tables whose rows live in policy-managed tables, keyed by the column that
 # names each row's live table.  Every payload table carries schema_name and table_name.
 PAYLOAD_TABLES = ("call_records", "rates", "app_logs")
@@ -33,5 +35,5 @@ class Tables:
         return self._cache[name]
 
     def payload(self) -> dict[str, DataFrame]:
-        """The payload tables by name, each holding the rows of many live tables."""
-        return {name: getattr(self, name) for name in PAYLOAD_TABLES}
+        """The payload tables by name, each holding the rows of many live tables, as sets of files."""
+        return {name: by_file(getattr(self, name)) for name in PAYLOAD_TABLES}
