@@ -81,7 +81,7 @@ def other_tools_slices(manifest: DataFrame) -> DataFrame:
     if "parts" not in manifest.columns:
         return manifest
     names = [name for name in PART_TYPES if name not in ("run_id", "source", "policy_id") and name in manifest.columns]
-    other = F.filter("parts", lambda part: part["run_id"].isNull())[0]
+    other = F.get(F.filter("parts", lambda part: part["run_id"].isNull()), F.lit(0))
     return manifest.filter(F.exists("parts", lambda part: part["run_id"].isNull())).withColumn("_other", other).withColumns(
         {name: F.col("_other")[name] for name in names}).drop("_other", "parts")
 
