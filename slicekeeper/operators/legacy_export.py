@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicekeeper.operators import SLICE_KEY
-from slicekeeper.operators.archive import runs_of_equal_keys, write_tasks
+from slicekeeper.operators.archive import arrow_can_write, qualified, runs_of_equal_keys, write_tasks
 from slicekeeper.session import new_work_dir
 from slicekeeper.sources.archive_files import DELIMITER, NULL_MARKER
 
@@ -182,6 +182,9 @@ def export_legacy_csv(spark: SparkSession, rows: DataFrame, root: str, columns:
     ``refused_null_literal``.  The members' log is kept under ``work_dir`` (a fresh folder of
     the session's shared root by default), so members are written once before they are joined.
     """
+    root = qualified(spark, root)
+    if not arrow_can_write(root):
+        raise ValueError(f"old-dialect files need storage that pyarrow can open, not {root}")
     if columns is None:
         columns = [c for c in rows.columns if c not in SLICE_KEY]
     flagged = rows.withColumn("_null_text", holds_null_literal(rows, columns))

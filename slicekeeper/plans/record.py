@@ -1,4 +1,4 @@
-"""What one run has finished, kept beside the archive it writes, so that a stopped run can go on."""
+"""What a run has finished, kept on storage, so that a stopped run can go on."""
 
 from __future__ import annotations
 
@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class RunRecord:
-    """The finished steps of a run, each a table in the run's own folder.
+    """The finished steps of a run, each a table in ``folder``, which is the run's own.
 
     A step counts once Spark has committed its table.  Running again then reads it instead of doing the
     work anew, whatever the inputs look like by now.
     """
 
-    def __init__(self, spark: SparkSession, archive_root: str, run_id: str):
-        self.spark = spark
-        self.folder = run_steps(archive_root, run_id)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
 
     def finished(self, name: str) -> bool:
         mark = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/_SUCCESS")
@@ -30,5 +29,5 @@ class RunRecord:
 
 
 def run_steps(archive_root: str, run_id: str) -> str:
-    """Folder of a run's finished steps."""
+    """Folder of an archive run's finished steps, beside the archive it writes."""
     return f"{archive_root.rstrip('/')}/_runs/run_id={run_id}"

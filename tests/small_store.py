@@ -32,7 +32,7 @@ def make_store(spark, folder, files, manifest=(), keep_days=30, hold_days=None):
     write("rates", [], "rate_id bigint, schema_name string, table_name string, valid_to date")
     write("app_logs", [], "log_id bigint, schema_name string, table_name string, logged_at timestamp")
     write("manifest", list(manifest), MANIFEST)
-    for rows in files:
+    for rows in files or [[]]:
         write("call_records", rows, CALLS)
     return Tables(spark, folder)
 
