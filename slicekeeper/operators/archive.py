@@ -243,6 +243,12 @@ def live_runs(spark: SparkSession, root: str, slices: DataFrame) -> DataFrame:
     return kept.select(*SLICE_KEY, "run_id")
 
 
+def stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """Index of an archive dataset: slice key, ``run_id``, rows and path of every file any run wrote."""
+    schema = T.StructType([*WRITTEN_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/_commits")
+
+
 def stored_slice_counts(log: DataFrame) -> DataFrame:
     """Rows per slice as read back from storage, from a run's commit log."""
     return log.groupBy(*SLICE_KEY).agg(F.sum("rows").alias("actual_rows"))

@@ -50,9 +50,9 @@ def apply_restore_hold(spark: SparkSession, folder: str) -> DataFrame:
     return _scope(spark, folder).unheld.select("schema_name", "table_name", "policy_id", "content_date")
 
 
-def scan_due_rows(spark: SparkSession, folder: str) -> DataFrame:
+def scan_due_rows(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
     """All columns of the call records in due, unheld slices, with slice date and policy."""
-    s = _scope(spark, folder)
+    s = _scope(spark, folder, as_of)
     slices = s.unheld.filter(F.col("source") == "call_records")
     return sel.rows_of_slices(s.payload["call_records"], slices, s.date_cols, extra=["policy_id"], before=s.row_bound)
 
