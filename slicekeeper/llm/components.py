@@ -20,11 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, before = _round(links, "links")
     while before[0]:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
+        # Written out, so that Spark can split the neighbours of a node with very many over several tasks.
+        least = pinned(both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least")), "least")
         larger = (
             both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         ).distinct()
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        least = pinned(larger.groupBy("node").agg(F.min("root").alias("least")), "least")
         smaller = larger.join(least, "node")
         links, after = _round(
             smaller.where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))

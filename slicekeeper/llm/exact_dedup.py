@@ -43,11 +43,11 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
         ),
         "copies",
     )
-    repeated = rows.groupBy("digest").count().where("count > 1").select("digest")
+    repeated = _groups(rows, ["digest"])
     texts = docs.select(F.unhex(content_hash(content)).alias("digest"), content.alias("content"))
     # Only the smallest and largest text of a digest leave each task, however large its group.
     mixed = pinned(
-        texts.join(repeated, "digest", "left_semi")
+        texts.join(repeated.select("digest"), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min("content").alias("first"), F.max("content").alias("last"))
         .where("first <> last")
@@ -55,7 +55,7 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
         "collisions",
     )
     if mixed.isEmpty():
-        return _choose(rows, ["digest"])
+        return _choose(rows, repeated, ["digest"])
     collided = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_mark"),
@@ -65,20 +65,30 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
         F.monotonically_increasing_id().alias("row_number"),
         content.alias("content"),
     ).join(mixed, "digest", "left_semi")
-    return _choose(rows.join(mixed, "digest", "left_anti"), ["digest"]).unionByName(
-        _choose(pinned(collided, "collided"), ["digest", "content"])
+    collided = pinned(collided, "collided")
+    return _choose(rows.join(mixed, "digest", "left_anti"), repeated, ["digest"]).unionByName(
+        _choose(collided, _groups(collided, ["digest", "content"]), ["digest", "content"])
     )
 
 
-def _choose(rows: DataFrame, group: list[str]) -> DataFrame:
+def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Size and best row of every group of two or more.
+
+    The groups are written out: they are then known to be small enough to broadcast, or else both sides of
+    the join with the rows are plain shuffles, which Spark splits where one group holds many rows.
+    """
     best = F.min(F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_number"))
-    groups = rows.groupBy(*group).agg(best.alias("best"), F.count("*").alias("group_size"))
-    return rows.join(groups, group).select(
+    return pinned(rows.groupBy(*keys).agg(best.alias("best"), F.count("*").alias("group_size")).where("group_size > 1"), "copy-groups")
+
+
+def _choose(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    alone = F.col("best").isNull()
+    return rows.join(groups, keys, "left").select(
         "doc_id",
         "text_mark",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row_number") == F.col("best.row_number")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row_number") == F.col("best.row_number"))).alias("kept"),
         "text_sha256",
     )
 

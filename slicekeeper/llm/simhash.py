@@ -154,12 +154,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     NULL ids only has a NULL id.
     """
     rows = pinned(fingerprints(docs, shingle), "fingerprints")
-    prints = rows.select("print").distinct()
-    roots = connected_components(link_prints(prints, distance))
-    rooted = rows.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_mark")).alias("first")
-    groups = rooted.groupBy("root").agg(first)
-    return rooted.join(groups, "root").select(
+    prints = pinned(rows.groupBy("print").agg(first), "prints")
+    # Every print is looked up under many signatures, so a small table still makes work for all cores.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, prints.count() // 100_000)
+    roots = connected_components(link_prints(prints.select("print").repartition(tasks, "print"), distance))
+    rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    # Both tables below are written out, so that Spark can split a component or print that holds many rows.
+    groups = pinned(rooted.groupBy("root").agg(F.min("first").alias("least")), "components")
+    named = pinned(rooted.join(groups, "root").select("print", F.col("least").alias("first")), "named-prints")
+    return rows.join(named, "print").select(
         "doc_id",
         "text_mark",
         "print",
