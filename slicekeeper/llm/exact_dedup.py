@@ -47,7 +47,7 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     texts = docs.select(F.unhex(content_hash(content)).alias("digest"), content.alias("content"))
     # Only the smallest and largest text of a digest leave each task, however large its group.
     mixed = pinned(
-        texts.join(repeated.select("digest"), "digest", "left_semi")
+        texts.join(_broadcast_if_few(repeated.select("digest")), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min("content").alias("first"), F.max("content").alias("last"))
         .where("first <> last")
@@ -71,6 +71,11 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     )
 
 
+def _broadcast_if_few(digests: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Digests of 16 bytes each, sent to every executor up to ``most``, which spares the texts a shuffle."""
+    return F.broadcast(digests) if digests.count() <= most else digests
+
+
 def _groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Size and best row of every group of two or more.
 
