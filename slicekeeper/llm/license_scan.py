@@ -79,31 +79,56 @@ TEMPLATES = [
 
 
 class TemplateIndex:
-    """Postings of each template's rarest word, and the checks that follow a hit."""
+    """Positional index of the licence words that occur in the fewest documents.
+
+    A template's key phrase has to stand in full, so its two rarest words are enough to find it. The index
+    lists for each such word the templates it leads to and its place in them. In a document the listed
+    words are looked up, each giving places where a template may start; only places that both words of a
+    template agree on are compared word by word.
+    """
 
     def __init__(self, idf: dict[str, float], templates: list[Template], base: dict[str, str], least_share: float):
-        known = sorted({w for t in templates for w in t.wording.split()} | {w for p in base for w in p.split()})
-        self.numbers = {w.encode(): i + 1 for i, w in enumerate(known)}
-        self.base = [(label, self._ids(phrase)) for phrase, label in base.items()]
-        self.texts = []
-        for template in templates:
+        whole = [Template(label, phrase, phrase) for phrase, label in base.items()]
+        known = sorted({word for template in [*whole, *templates] for word in template.wording.split()})
+        self.numbers = {word.encode(): i + 1 for i, word in enumerate(known)}
+        self.base, self.least_share = len(whole), least_share
+        self.labels, self.wordings, self.keys, self.needed = [], [], [], []
+        postings: list[list[tuple[int, int, int]]] = [[] for _ in range(len(known) + 1)]
+        for number, template in enumerate([*whole, *templates]):
             words, key = template.wording.split(), template.key_phrase.split()
             start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-            needed = frozenset(self._ids(template.key_phrase).tolist())
-            self.texts.append((template.label, self._ids(template.wording), slice(start, start + len(key)), needed))
-        self.rarity = np.array([0.0, *(idf.get(w, 0.0) for w in known)])
-        self.least_share = least_share
-
-    def _ids(self, phrase: str) -> np.ndarray:
-        return np.array([self.numbers[w.encode()] for w in phrase.split()], np.int32)
-
-    def _alignments(self, ids: np.ndarray, at: np.ndarray, wording: np.ndarray, within: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Possible starts of ``wording`` from its rarest word ``within`` a part that must match, and which words agree."""
-        anchor = within.start + int(self.rarity[wording[within]].argmax())
-        starts = at[ids[at] == wording[anchor]] - anchor
+            rarest = sorted(range(start, start + len(key)), key=lambda i: (-idf.get(words[i], 0.0), i))[:2]
+            for turn, place in enumerate(rarest):
+                postings[self.numbers[words[place].encode()]].append((number, place, 1 << turn))
+            self.labels.append(template.label)
+            self.wordings.append(np.array([self.numbers[word.encode()] for word in words], np.int32))
+            self.keys.append(slice(start, start + len(key)))
+            self.needed.append((1 << len(rarest)) - 1)
+        self.sizes = np.array([len(found) for found in postings])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.postings = np.array([posting for found in postings for posting in found], np.int64).reshape(-1, 3)
+
+    def _candidates(self, ids: np.ndarray, at: np.ndarray) -> dict[int, np.ndarray]:
+        """For each template the places where it may start, going by its two rarest words."""
+        at = at[self.sizes[ids[at]] > 0]
+        sizes = self.sizes[ids[at]]
+        rows = np.repeat(self.firsts[ids[at]] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        template, place, turn = self.postings[rows].T
+        starts = np.repeat(at, sizes) - place
+        order = np.lexsort((starts, template))
+        template, starts, turn = template[order], starts[order], turn[order]
+        first = np.flatnonzero(np.append(True, (template[1:] != template[:-1]) | (starts[1:] != starts[:-1])))
+        agreed = np.bitwise_or.reduceat(turn, first) == np.array(self.needed)[template[first]]
+        template, starts = template[first[agreed]], starts[first[agreed]]
+        return {int(number): starts[template == number] for number in np.unique(template)}
+
+    def _shares(self, ids: np.ndarray, number: int, starts: np.ndarray) -> np.ndarray:
+        """How much of a template stands in place at each start; nothing where its key phrase is not complete."""
+        wording = self.wordings[number]
         places = starts[:, None] + np.arange(len(wording))
         inside = (places >= 0) & (places < len(ids))
-        return starts, inside & (ids[np.where(inside, places, 0)] == wording)
+        agree = inside & (ids[np.where(inside, places, 0)] == wording)
+        return agree.mean(axis=1) * agree[:, self.keys[number]].all(axis=1)
 
     def scan(self, text: bytes) -> tuple:
         """Word count, places of base phrases, their first and last start, base labels, all labels, score."""
@@ -111,27 +136,17 @@ class TemplateIndex:
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words))
         at = np.flatnonzero(ids)
         places, base_labels, labels, score = [], set(), set(), 0.0
-        if len(at) > 1:
-            for label, phrase in self.base:
-                starts, agree = self._alignments(ids, at, phrase, slice(0, len(phrase)))
-                starts = starts[agree.all(axis=1)]
-                if len(starts):
-                    places.append(starts)
-                    base_labels.add(label)
-                    score = 1.0
-            present = set(ids[at].tolist())
-            for label, wording, key, needed in self.texts:
-                if not needed <= present:
-                    continue
-                _, agree = self._alignments(ids, at, wording, key)
-                share = agree.mean(axis=1)[agree[:, key].all(axis=1)].max(initial=0.0)
-                if share >= self.least_share:
-                    labels.add(label)
-                    score = max(score, float(share))
-        starts = np.concatenate(places) if places else None
-        ends = (None, None) if starts is None else (int(starts.min()), int(starts.max()))
+        for number, starts in self._candidates(ids, at).items() if self.sizes[ids[at]].any() else ():
+            shares = self._shares(ids, number, starts)
+            if number < self.base:
+                places.append(starts[shares == 1])
+            if shares.max() >= (1 if number < self.base else self.least_share):
+                (base_labels if number < self.base else labels).add(self.labels[number])
+                score = max(score, float(shares.max()))
+        starts = np.concatenate(places) if places else np.empty(0, np.int64)
+        ends = (int(starts.min()), int(starts.max())) if len(starts) else (None, None)
         joined = ",".join(sorted(base_labels)), ",".join(sorted(base_labels | labels))
-        return len(words), 0 if starts is None else len(starts), *ends, *joined, score
+        return len(words), len(starts), *ends, *joined, score
 
 
 def word_rarity(texts: DataFrame, words: list[str]) -> dict[str, float]:

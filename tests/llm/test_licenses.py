@@ -1,6 +1,7 @@
+import random
 import re
 
-from slicekeeper.llm.license_scan import BASE_PHRASES, scan_licenses
+from slicekeeper.llm.license_scan import BASE_PHRASES, TEMPLATES, TemplateIndex, scan_licenses
 
 NOTICES = [
     "Licensed under the Apache License, Version 2.0.",
@@ -54,3 +55,32 @@ def test_standard_notices(spark):
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     found = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
     assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_index_finds_what_trying_every_place_finds():
+    """The texts mix licence words at random, so that many places are nearly right."""
+    rng = random.Random(12)
+    wordings = [t.wording.split() for t in TEMPLATES]
+    vocabulary = [w for words in wordings for w in words]
+    index = TemplateIndex({w: len(w) + i % 3 for i, w in enumerate(sorted(set(vocabulary)))}, TEMPLATES, BASE_PHRASES, 0.8)
+    for _ in range(300):
+        words = []
+        for _ in range(rng.randint(0, 6)):
+            part = list(rng.choice(wordings))
+            for _ in range(rng.randint(0, 3)):
+                part[rng.randrange(len(part))] = rng.choice([*vocabulary, "other"])
+            words += rng.choices(vocabulary, k=rng.randint(0, 3)) + part
+        text, labels, best = " ".join(words), set(), 0.0
+        for template in TEMPLATES:
+            wording, key = template.wording.split(), template.key_phrase.split()
+            at = next(i for i in range(len(wording)) if wording[i : i + len(key)] == key)
+            for start in range(-len(wording), len(words)):
+                place = lambda i: words[start + i] if 0 <= start + i < len(words) else None
+                share = sum(place(i) == word for i, word in enumerate(wording)) / len(wording)
+                if share >= 0.8 and all(place(at + i) == word for i, word in enumerate(key)):
+                    labels.add(template.label)
+                    best = max(best, share)
+        base = set(filter(None, plain(text)[4].split(",")))
+        *_, base_labels, found, score = index.scan(text.encode())
+        assert base_labels == ",".join(sorted(base)) and found == ",".join(sorted(labels | base))
+        assert abs(score - (1.0 if base else best)) < 1e-9
