@@ -168,3 +168,26 @@ def stamp(manifest: DataFrame, keys: DataFrame, column: str, at) -> DataFrame:
         "content_rows": F.when(F.col("_runs").isNotNull(), rows_in(F.col("_parts"))).otherwise(F.col("content_rows")),
         "parts": F.when(F.col("_runs").isNotNull(), F.col("_parts")).otherwise(F.col("parts")),
     }).select(*order)
+
+
+def replace_parts(manifest: DataFrame, run_id: str, new: DataFrame, new_run_id: str, at) -> DataFrame:
+    """Let ``new_run_id`` stand for what ``run_id`` archived of the slices in ``new``, with their ``content_rows`` left.
+
+    A part without rows is deleted at ``at``, and so is its slice if nothing else is left of it.
+    """
+    left = new.select(*SLICE_KEY, F.col("content_rows").alias("_left"))
+
+    def replaced(part: Column) -> Column:
+        emptied = F.when(F.col("_left") == 0, lit_ts(at)).otherwise(part["deleted_at"])
+        changed = part.withField("run_id", F.lit(new_run_id)).withField("content_rows", F.col("_left")).withField("deleted_at", emptied)
+        return F.when(part["run_id"] == run_id, changed).otherwise(part)
+
+    hit, runs = F.col("_left").isNotNull(), F.transform("run_ids", lambda run: F.when(run == run_id, new_run_id).otherwise(run))
+    j = with_parts(manifest).join(left, SLICE_KEY, "left").withColumn("_parts", F.transform("parts", replaced))
+    gone = hit & F.forall("_parts", lambda part: part["deleted_at"].isNotNull())
+    return j.withColumns({
+        "content_rows": F.when(hit, rows_in(F.col("_parts"))).otherwise(F.col("content_rows")),
+        "deleted_at": F.when(gone, lit_ts(at)).otherwise(F.col("deleted_at")),
+        "run_ids": F.when(hit, runs).otherwise(F.col("run_ids")),
+        "parts": F.when(hit, F.col("_parts")).otherwise(F.col("parts")),
+    }).select(*[c for c in MANIFEST_COLUMNS if c in j.columns])

@@ -1,15 +1,24 @@
-"""Erasing one carrier's call records from the live tables and from the archive files."""
+"""Erasing one carrier's call records from the live tables and from archives, old-dialect files or this library's own."""
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slicekeeper import session
 from slicekeeper.functions.dates import lit_ts
+from slicekeeper.operators import SLICE_KEY
+from slicekeeper.operators import archive as arc
+from slicekeeper.operators import manifest as man
+from slicekeeper.plans.archive import archive_run
 from slicekeeper.plans.common import materialize
+from slicekeeper.plans.retention import free_files
 from slicekeeper.sources import archive_files as af
+from slicekeeper.sources import live_files as lf
+from slicekeeper.sources.tables import Tables
 
 
 @dataclass
@@ -60,3 +69,42 @@ def erase_carrier(spark: SparkSession, live: DataFrame, contents: DataFrame, man
     report = from_live.unionByName(from_files).groupBy("schema_name", "table_name").agg(*totals)
     return Erasure(materialize(spark, report, f"{out}/report"), left, files, corrected,
                    checked.filter("error is not null").select("path", "error"))
+
+
+def archive_and_erase(spark: SparkSession, tables: Tables, as_of, carrier_id: int, run_id: str) -> Erasure:
+    """Archive the due call records below a fresh folder, then erase ``carrier_id`` from that archive and the live rows.
+
+    Slices that hold the carrier's records are written anew without them, counted, and only then take the
+    place of the old ones in the manifest; after that the old files go.  A slice left without rows is
+    tombstoned.  NULL never matches.  Only files this call wrote are deleted, and live files without the
+    carrier's rows stay as they are.  ``report`` says per table what it lost and what its archive still holds.
+    """
+    work = session.new_work_dir(spark, "archive_and_erase")
+    root, now = arc.qualified(spark, f"{work}/archive"), dt.datetime.now(dt.timezone.utc)
+    calls = tables.payload()["call_records"]
+    done = archive_run(spark, tables, as_of, run_id, root, f"{work}/archived", payload={"call_records": calls})
+    archive, new_run = f"{root}/call_records", f"{run_id}-erased"
+    gone = F.coalesce(F.col("carrier_id") == carrier_id, F.lit(False))
+    stored = arc.read_run(spark, archive, run_id, arc.archive_schema(calls)).drop("run_id")
+    slices = stored.groupBy(*SLICE_KEY).agg(F.count_if(gone).alias("removed"), F.count_if(~gone).alias("kept"))
+    slices = materialize(spark, slices, f"{work}/slices")
+    hit = slices.filter("removed > 0")
+    sizes = hit.filter("kept > 0").select(*SLICE_KEY, F.col("kept").alias(arc.SLICE_ROWS))
+    log = arc.write_slices(stored.filter(~gone).join(sizes, SLICE_KEY), archive, new_run)
+    counts = hit.join(arc.stored_slice_counts(log), SLICE_KEY, "left").withColumn("actual_rows", F.coalesce("actual_rows", F.lit(0)))
+    if not counts.filter("actual_rows <> kept").isEmpty():
+        raise RuntimeError("the rewritten slices do not hold the rows they should; nothing was replaced")
+    manifest = man.replace_parts(done.manifest, run_id, hit.select(*SLICE_KEY, F.col("kept").alias("content_rows")), new_run, now)
+    manifest = materialize(spark, manifest, f"{work}/manifest")
+    old = spark.read.parquet(arc.commit_log(archive, run_id)).join(hit.select(*SLICE_KEY), SLICE_KEY, "left_semi")
+    free_files(old, root)
+
+    live, table = done.live["call_records"], ["schema_name", "table_name"]
+    lost = materialize(spark, live.filter(gone).groupBy(*table).agg(F.count("*").alias("live_rows")), f"{work}/lost")
+    live = lf.exchange(live, *lf.rewrite(live, lambda rows: rows.filter(gone), lambda rows: rows.filter(~gone), f"{work}/live"))
+    archived = slices.groupBy(*table).agg(F.sum("removed").alias("archived_rows"), F.sum("kept").alias("archived_left"))
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    report = lost.join(archived, table, "full_outer").select(*table, *map(number, ["live_rows", "archived_rows", "archived_left"]))
+    report = materialize(spark, report.filter("live_rows + archived_rows > 0"), f"{work}/report")
+    contents = arc.read_slices(spark, archive, arc.archive_schema(calls))
+    return Erasure(report, live, contents, manifest, spark.createDataFrame([], "path string, error string"))

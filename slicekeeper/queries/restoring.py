@@ -183,6 +183,11 @@ def full_call_history(spark: SparkSession, folder: str) -> DataFrame:
     return ret.call_history(t.call_records, t.manifest, t.archive_contents)
 
 
+def erase_from_own_archives(spark: SparkSession, folder: str, carrier_id: int = D.ERASED_CARRIER, as_of=D.LAST_DAY) -> DataFrame:
+    """Archive the due call records, erase one carrier from that archive and the live tables, and report per table."""
+    return erasing.archive_and_erase(spark, _tables(spark, folder), as_of, carrier_id, D.RUN_ID).report
+
+
 def erase_carrier(spark: SparkSession, folder: str, carrier_id: int = D.ERASED_CARRIER) -> DataFrame:
     """Erase one carrier's call records from live tables and archive files, and report what each table lost."""
     t = _tables(spark, folder)

@@ -5,13 +5,15 @@ import datetime as dt
 import gzip
 import io
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from slicekeeper import session
+from slicekeeper.plans import erasing, returning
 from slicekeeper.plans.erasing import erase_carrier
+from slicekeeper.plans.scope import RetentionScope
 from slicekeeper.queries import defaults as D
 from slicekeeper.queries import restoring
 from slicekeeper.sources.tables import Tables
@@ -82,3 +84,27 @@ def test_other_records_keep_their_text_and_a_second_run_finds_nothing(spark, mad
     assert again.report.isEmpty()
     assert Counter(map(tuple, again.manifest.select("path", "content_rows", "deleted_at").collect())) == Counter(
         map(tuple, done.manifest.select("path", "content_rows", "deleted_at").collect()))
+
+
+def test_carrier_leaves_this_librarys_own_archives(spark, data_root):
+    tables = Tables(session.prepare(spark), os.path.join(data_root, "sf0.001"))
+    done = erasing.archive_and_erase(spark, tables, D.LAST_DAY, D.ERASED_CARRIER, "r1")
+    scope = RetentionScope(spark, tables, D.LAST_DAY)
+    due = {(r.schema_name, r.table_name, r.content_date) for r in scope.archiving().filter("source = 'call_records'").collect()}
+    want, left = defaultdict(lambda: [0, 0, 0]), Counter()
+    for r in tables.call_records.collect():
+        place = int((r.schema_name, r.table_name, r.st_date) in due)
+        if r.carrier_id == D.ERASED_CARRIER:
+            want[r.schema_name, r.table_name][place] += 1
+        else:
+            want[r.schema_name, r.table_name][2] += place
+            left[place, r.table_name, r.call_id] += 1
+    found = {(r.schema_name, r.table_name): [r.live_rows, r.archived_rows, r.archived_left] for r in done.report.collect()}
+    assert found == {table: counts for table, counts in want.items() if counts[0] + counts[1]} and len(found) > 5
+    stored = [(place, r.table_name, r.call_id) for place, df in enumerate([done.live, done.contents]) for r in df.select("table_name", "call_id").collect()]
+    assert Counter(stored) == left
+    root = done.contents.inputFiles()[0].split("/call_records/")[0]
+    back = returning.restore_archive_run(spark, root, None, done.manifest, tables.policies, {"call_records": done.live},
+                                         tables.table_inventory, D.LAST_DAY, f"{root}/back", D.RESTORE_TS)
+    assert {r.status for r in back.report.collect()} == {"restored"}
+    assert back.live["call_records"].count() == sum(left.values())

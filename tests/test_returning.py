@@ -89,7 +89,7 @@ def test_only_logged_files_are_freed(spark, tmp_path, monkeypatch, arrow):
     other.write_text("not ours")
     monkeypatch.setattr(arc, "arrow_can_write", lambda _: arrow)
     mine = log.filter("table_name = 't'")
-    assert (retention._free(mine, root), retention._free(mine, root)) == (1, 0)
+    assert (retention.free_files(mine, root), retention.free_files(mine, root)) == (1, 0)
     left = [f for _, _, names in os.walk(tmp_path / "archive/run_id=r1") for f in names if f.endswith((".parquet", ".txt"))]
     assert other.exists() and len(left) == 2
 
