@@ -29,5 +29,7 @@ WINDOWS_FROM = dt.date(2025, 6, 1)
 WINDOWS_TO = dt.date(2025, 6, 30)
 DUE_NOW_AT = dt.datetime(2025, 6, 1, 1, 0, tzinfo=dt.timezone.utc)
 THROTTLE_PERIOD_S = 60
+TIMELINE_FROM = dt.date(2022, 7, 1)
+TIMELINE_TO = dt.date(2026, 12, 1)
 FORECAST_HORIZON_DAYS = 90
 TOP_K = 10

@@ -13,6 +13,8 @@ from slicekeeper.sources.live_files import by_file
 # The payload tables whose rows live in policy-managed tables, keyed by the column that
 # names each row's live table.  Every payload table carries schema_name and table_name.
 PAYLOAD_TABLES = ("call_records", "rates", "app_logs")
+# When each payload table's rows arrived.
+ARRIVED_AT = {"call_records": "ingested_at", "rates": "updated_at", "app_logs": "received_at"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
