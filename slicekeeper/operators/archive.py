@@ -265,17 +265,37 @@ def read_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType)
     return spark.read.schema(T.StructType(fields)).parquet(run_folder(root, run_id)).withColumn("run_id", F.lit(run_id))
 
 
-def read_runs(spark: SparkSession, root: str, run_ids: list[str], columns_json: str, target: T.StructType) -> DataFrame:
-    """What several runs wrote in one column layout, in the columns and types of ``target``.
+def column_types(columns_json: str) -> dict[str, str]:
+    """The column list of a manifest row as name -> type."""
+    return {c["name"]: c["type"] for c in json.loads(columns_json)}
+
+
+def stored_parts(spark: SparkSession, root: str, run_ids: list[str], columns_json: str, merged: list[str] = ()) -> DataFrame:
+    """What several runs wrote in one column layout, with ``run_id``, ``content_date``, and each row's ``_file`` and ``_bytes``.
+
+    With ``merged``, folders of files that hold many slices are read in place of the runs' own folders.
+    """
+    names = {f"`{name.replace('`', '``')}`": kind for name, kind in column_types(columns_json).items()}
+    ddl = ", ".join(f"{name} {kind}" for name, kind in names.items())
+    reader = spark.read.schema(f"{ddl}, run_id string, content_date date")
+    if merged:
+        rows = reader.parquet(*merged)
+    else:
+        rows = reader.option("basePath", root).parquet(*[run_folder(root, run_id) for run_id in run_ids])
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")]
+    return rows.select(*names, "run_id", "content_date", *place)
+
+
+def read_runs(spark: SparkSession, root: str, run_ids: list[str], columns_json: str, target: T.StructType,
+              merged: list[str] = ()) -> DataFrame:
+    """``stored_parts`` in the columns and types of ``target``.
 
     Columns go by name: those the layout lacks are NULL, those ``target`` lacks are dropped.  ``_unfit``
     tells whether a value was lost because it does not fit its present type.  ``run_id`` and
     ``content_date`` come along.
     """
-    layout = {c["name"]: c["type"] for c in json.loads(columns_json)}
-    ddl = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in layout.items())
-    rows = spark.read.schema(f"{ddl}, run_id string, content_date date").option("basePath", root).parquet(
-        *[run_folder(root, run_id) for run_id in run_ids])
+    layout = column_types(columns_json)
+    rows = stored_parts(spark, root, run_ids, columns_json, merged)
     unfit, columns = F.lit(False), []
     for field in target.fields:
         kind = field.dataType.simpleString()
@@ -287,6 +307,16 @@ def read_runs(spark: SparkSession, root: str, run_ids: list[str], columns_json:
     return rows.select(*columns, "run_id", "content_date", unfit.alias("_unfit"))
 
 
+def merged_root(root: str) -> str:
+    """Folder below which merged files of the archive at ``root`` lie."""
+    return f"{root.rstrip('/')}/_merged"
+
+
+def is_merged(path) -> F.Column:
+    """Whether a part's path in the manifest names a folder of merged files."""
+    return F.coalesce(path.contains("/_merged/"), F.lit(False))
+
+
 def slice_row_counts(archived: DataFrame, run_id: str | None = None) -> DataFrame:
     """Rows per slice as stored; with ``run_id``, only that run's folders (partition pruned)."""
     if run_id is not None:

@@ -191,3 +191,18 @@ def replace_parts(manifest: DataFrame, run_id: str, new: DataFrame, new_run_id:
         "run_ids": F.when(hit, runs).otherwise(F.col("run_ids")),
         "parts": F.when(hit, F.col("_parts")).otherwise(F.col("parts")),
     }).select(*[c for c in MANIFEST_COLUMNS if c in j.columns])
+
+
+def move_parts(manifest: DataFrame, moved: DataFrame) -> DataFrame:
+    """Record that the parts in ``moved`` (slice key and ``run_id``) now lie at its ``path``.
+
+    The slice's own path follows its last part.
+    """
+    places = moved.groupBy(*SLICE_KEY).agg(F.map_from_entries(F.collect_list(F.struct("run_id", "path"))).alias("_places"))
+    place = lambda part: F.coalesce(F.try_element_at("_places", F.coalesce(part["run_id"], F.lit(""))), part["path"])
+    j = with_parts(manifest).join(places, SLICE_KEY, "left")
+    parts = F.when(F.col("_places").isNull(), F.col("parts")).otherwise(
+        F.transform("parts", lambda part: part.withField("path", place(part))))
+    return j.withColumn("parts", parts).withColumn(
+        "path", F.when(F.col("_places").isNull(), F.col("path")).otherwise(F.element_at("parts", -1)["path"])
+    ).select(*[c for c in MANIFEST_COLUMNS if c in j.columns])

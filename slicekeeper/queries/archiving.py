@@ -16,6 +16,7 @@ from slicekeeper.operators import selection as sel
 from slicekeeper.plans import archive as job
 from slicekeeper.plans.common import materialize
 from slicekeeper.plans.delete_only import delete_only_run as _delete_only
+from slicekeeper.plans.merging import archive_and_merge
 from slicekeeper.plans.nightly import nightly_run as _nightly
 from slicekeeper.plans.scope import RetentionScope
 from slicekeeper.queries import defaults as D
@@ -119,6 +120,12 @@ def nightly_run(spark: SparkSession, folder: str, at=D.NIGHT_AT) -> DataFrame:
     return _nightly(spark, Tables(spark, folder), at, f"{work}/archive", f"{work}/out").report
 
 
+def compact_archives(spark: SparkSession, folder: str, as_of=D.LAST_DAY) -> DataFrame:
+    """Archive all due data, then merge its small files into one per policy and month, or few full ones."""
+    session.prepare(spark)
+    return archive_and_merge(spark, Tables(spark, folder), as_of, D.RUN_ID).report
+
+
 def late_rows_after_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Live call-record slices that already have a live archive, with archived and live counts."""
     session.prepare(spark)
