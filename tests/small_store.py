@@ -18,15 +18,15 @@ def call(i, day, table="t", note="x"):
     return i, "s", table, D(2024, 1, day) if day else None, note
 
 
-def make_store(spark, folder, files, manifest=(), keep_days=30, hold_days=None):
-    """Tables below ``folder``: one record policy over schema ``s`` with an age of ten days; ``files`` of call records."""
+def make_store(spark, folder, files, manifest=(), keep_days=30, hold_days=None, policies=None):
+    """Tables below ``folder``: ``policies``, or one for records of schema ``s`` older than ten days; ``files`` of call records."""
     session.prepare(spark)
     folder = str(folder)
 
     def write(name, rows, schema):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
-    write("policies", [(1, "s", ".", 10, "DAY", keep_days, "record", None, "st_date", None, None, None, hold_days)], POLICIES)
+    write("policies", policies or [(1, "s", ".", 10, "DAY", keep_days, "record", None, "st_date", None, None, None, hold_days)], POLICIES)
     write("table_inventory", [("s", name, "owner") for name in ("t", "u", "v")], "schema_name string, table_name string, table_owner string")
     write("invoices", [], "invoice_id bigint, invoice_date date")
     write("rates", [], "rate_id bigint, schema_name string, table_name string, valid_to date")
