@@ -490,10 +490,11 @@ WHERE x.parent_query IS NOT NULL AND regexp_matches(x.table_name, '^([A-Za-z]+)_
 """
 
 DUE_VOLUME_BY_POLICY = _BASE + """
+, taken AS (SELECT * FROM unheld WHERE keep_days >= 0 UNION ALL SELECT * FROM due WHERE keep_days < 0)
 SELECT p.policy_id,
        (SELECT count(*) FROM work w WHERE w.policy_id = p.policy_id) AS tables_due,
-       (SELECT count(*) FROM unheld u WHERE u.policy_id = p.policy_id) AS slices_due,
-       (SELECT CAST(coalesce(sum(rows), 0) AS BIGINT) FROM unheld u WHERE u.policy_id = p.policy_id) AS rows_due
+       (SELECT count(*) FROM taken u WHERE u.policy_id = p.policy_id) AS slices_due,
+       (SELECT CAST(coalesce(sum(rows), 0) AS BIGINT) FROM taken u WHERE u.policy_id = p.policy_id) AS rows_due
 FROM policies p
 """
 
