@@ -110,8 +110,10 @@ def link_prints(prints: DataFrame, distance: int, largest_bucket: int = 64) -> D
         keyed = keyed.join(hot, ["variant", "signature"], "left_anti")
     other = keyed.select("variant", "signature", F.col("print").alias("other"))
     apart = F.bit_count(F.col("print").bitwiseXOR(F.col("other")))
+    # Each print stands here under all its signatures, which Spark's size estimate leaves out: unasked it would
+    # broadcast a side many times larger than it takes it for.
     links = (
-        keyed.join(other, ["variant", "signature"])
+        keyed.join(other.hint("merge"), ["variant", "signature"])
         .where((F.col("print") < F.col("other")) & (apart <= distance))
         .select(F.col("print").alias("a"), F.col("other").alias("b"))
     )

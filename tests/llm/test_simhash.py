@@ -69,5 +69,11 @@ def test_links_connect_what_all_pairs_connect(spark, distance, largest_bucket):
     assert same(found) == same(want)
 
 
+def test_signatures_are_not_broadcast(spark):
+    """A few prints still stand for very many signatures, which must not go through one machine."""
+    links = link_prints(spark.range(1000).selectExpr("xxhash64(id) AS print"), 2)
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(no_docs):
     assert near_duplicates(no_docs).count() == 0
