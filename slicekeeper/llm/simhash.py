@@ -100,11 +100,12 @@ def link_prints(prints: DataFrame, distance: int, largest_bucket: int = 64) -> D
     )
     some_crowded = not crowded.isEmpty()
     if some_crowded:
-        hot = (
+        hot = pinned(
             _signatures(crowded.withColumnRenamed("segment", "own").select("print", "own"), wiped, "own")
             .where("own = segment")
             .select("variant", "signature")
-            .distinct()
+            .distinct(),
+            "crowded-signatures",
         )
         inside = keyed.join(hot, ["variant", "signature"], "left_semi").select("print").distinct()
         keyed = keyed.join(hot, ["variant", "signature"], "left_anti")
