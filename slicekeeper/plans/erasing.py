@@ -74,8 +74,8 @@ def erase_carrier(spark: SparkSession, live: DataFrame, contents: DataFrame, man
 def archive_and_erase(spark: SparkSession, tables: Tables, as_of, carrier_id: int, run_id: str) -> Erasure:
     """Archive the due call records below a fresh folder, then erase ``carrier_id`` from that archive and the live rows.
 
-    Slices that hold the carrier's records are written anew without them, counted, and only then take the
-    place of the old ones in the manifest; after that the old files go.  A slice left without rows is
+    Slices that hold the carrier's records, and those that share files with them, are written anew without
+    them, counted, and only then take the place of the old ones in the manifest; after that the old files go.  A slice left without rows is
     tombstoned.  NULL never matches.  Only files this call wrote are deleted, and live files without the
     carrier's rows stay as they are.  ``report`` says per table what it lost and what its archive still holds.
     """
@@ -87,17 +87,20 @@ def archive_and_erase(spark: SparkSession, tables: Tables, as_of, carrier_id: in
     gone = F.coalesce(F.col("carrier_id") == carrier_id, F.lit(False))
     stored = arc.read_run(spark, archive, run_id, arc.archive_schema(calls)).drop("run_id")
     slices = stored.groupBy(*SLICE_KEY).agg(F.count_if(gone).alias("removed"), F.count_if(~gone).alias("kept"))
+    old, shared_by = spark.read.parquet(arc.commit_log(archive, run_id)), F.regexp_extract("file", f"/{arc.SHARED_BY}=([^/]+)/", 1)
+    slices = slices.join(old.select(*SLICE_KEY, shared_by.alias(arc.SHARED_BY)).distinct(), SLICE_KEY)
     slices = materialize(spark, slices, f"{work}/slices")
-    hit = slices.filter("removed > 0")
-    sizes = hit.filter("kept > 0").select(*SLICE_KEY, F.col("kept").alias(arc.SLICE_ROWS))
+    folder = ["content_date", arc.SHARED_BY]
+    hit = slices.join(slices.filter("removed > 0").select(*folder).distinct(), folder, "left_semi")
+    sizes = hit.filter("kept > 0").select(*SLICE_KEY, F.col("kept").alias(arc.SLICE_ROWS), arc.SHARED_BY)
+    sizes = arc.share_files(sizes, F.col(arc.SHARED_BY))
     log = arc.write_slices(stored.filter(~gone).join(sizes, SLICE_KEY), archive, new_run)
     counts = hit.join(arc.stored_slice_counts(log), SLICE_KEY, "left").withColumn("actual_rows", F.coalesce("actual_rows", F.lit(0)))
     if not counts.filter("actual_rows <> kept").isEmpty():
         raise RuntimeError("the rewritten slices do not hold the rows they should; nothing was replaced")
     manifest = man.replace_parts(done.manifest, run_id, hit.select(*SLICE_KEY, F.col("kept").alias("content_rows")), new_run, now)
     manifest = materialize(spark, manifest, f"{work}/manifest")
-    old = spark.read.parquet(arc.commit_log(archive, run_id)).join(hit.select(*SLICE_KEY), SLICE_KEY, "left_semi")
-    free_files(old, root)
+    free_files(old.join(hit.select(*SLICE_KEY), SLICE_KEY, "left_semi"), root)
 
     live, table = done.live["call_records"], ["schema_name", "table_name"]
     lost = materialize(spark, live.filter(gone).groupBy(*table).agg(F.count("*").alias("live_rows")), f"{work}/lost")

@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from slicekeeper import session
@@ -126,3 +127,22 @@ def test_restore_reads_only_runs_from_the_last_replacement(spark, tmp_path):
     status, rows = restore_from_archive(spark, root, payload, manifest, policies, "2024-12-31")
     assert [r["status"] for r in status.collect()] == ["restored"]
     assert sorted(r["call_id"] for r in rows.collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("arrow", [True, False])
+def test_small_slices_of_a_day_share_a_file(spark, tmp_path, arrow):
+    session.prepare(spark)
+    days = [dt.date(2024, 1, d) for d in (1, 2)]
+    rows = spark.createDataFrame([("s", f"t{i % 20}", days[i % 2], i) for i in range(60)],
+                                 "schema_name string, table_name string, content_date date, call_id int")
+    slices = arc.share_files(rows.groupBy(*SLICE_KEY).agg(F.count("*").alias(arc.SLICE_ROWS)), F.lit(7))
+    root = str(tmp_path / "archive")
+    log = arc.write_slices(rows.join(slices, SLICE_KEY), root, "r1", force_spark_writer=not arrow)
+    assert log.select("file").distinct().count() == 2
+    counts = {(r.table_name, r.content_date): r.actual_rows for r in arc.stored_slice_counts(log).collect()}
+    assert counts == {(f"t{i}", days[i % 2]): 3 for i in range(20)}
+    back = arc.read_slices(spark, root, arc.archive_schema(rows)).select(*rows.columns)
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
+    some = rows.filter("table_name = 't0'").select(*SLICE_KEY)
+    assert arc.files_without_others(log, some).isEmpty()
+    assert arc.files_without_others(log, rows.filter(F.col("content_date") == days[0])).select("file").distinct().count() == 1
