@@ -71,6 +71,7 @@ def erase_carrier(spark: SparkSession, live: DataFrame, contents: DataFrame, man
                    checked.filter("error is not null").select("path", "error"))
 
 
+@session.in_steps
 def archive_and_erase(spark: SparkSession, tables: Tables, as_of, carrier_id: int, run_id: str) -> Erasure:
     """Archive the due call records below a fresh folder, then erase ``carrier_id`` from that archive and the live rows.
 
